@@ -12,7 +12,7 @@ from cabflow.functions.cleaning import (
     relabel_service_zone,
     surrogate_key,
 )
-from cabflow.functions.business import company_name, hv_total_amount, null_as_zero
+from cabflow.functions.business import company_name, exact_total, hv_total_amount, null_as_zero
 
 __all__ = [
     "base_number_text_ok",
@@ -21,6 +21,7 @@ __all__ = [
     "default_flag",
     "default_wav_match",
     "exact",
+    "exact_total",
     "file_month",
     "hv_total_amount",
     "lagged_month",

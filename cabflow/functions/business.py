@@ -4,6 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Narrow enough that seven parts add up without Spark reducing the scale.
+SUMMABLE = T.DecimalType(28, 9)
+
+HV_FARE_PARTS = ["base_passenger_fare", "tolls", "bcf", "sales_tax", "congestion_surcharge", "airport_fee", "tips"]
+STAGED_FARE_PARTS = [
+    "base_passenger_fare",
+    "tolls",
+    "black_car_fund",
+    "sales_tax",
+    "congestion_surcharge",
+    "airport_fee",
+    "tips",
+]
 
 
 def _col(c: Column | str) -> Column:
@@ -26,21 +41,24 @@ def null_as_zero(c: Column | str) -> Column:
     return F.coalesce(_col(c), F.lit(0))
 
 
-def hv_total_amount(
-    fare: Column | str = "base_passenger_fare",
-    tolls: Column | str = "tolls",
-    black_car_fund: Column | str = "bcf",
-    sales_tax: Column | str = "sales_tax",
-    congestion: Column | str = "congestion_surcharge",
-    airport_fee: Column | str = "airport_fee",
-    tips: Column | str = "tips",
-) -> Column:
-    """What a high-volume rider paid: fare, tolls, black car fund, tax, surcharges and tips.
+def hv_total_amount(parts: list[str] | None = None) -> Column:
+    """What a high-volume rider paid, in dollars as double.
 
-    NULL parts count as 0; driver pay is not part of it.
+    Fare, tolls, black car fund, sales tax, congestion surcharge, airport fee
+    and tips, NULL parts counted as 0; driver pay is not part of it.
     """
-    parts = [fare, tolls, black_car_fund, sales_tax, congestion, airport_fee, tips]
-    total = null_as_zero(parts[0])
-    for p in parts[1:]:
+    cols = parts or HV_FARE_PARTS
+    total = null_as_zero(cols[0])
+    for p in cols[1:]:
         total = total + null_as_zero(p)
     return total
+
+
+def exact_total(parts: list[str] | None = None) -> Column:
+    """The same rider total over exact decimal columns (staged trips), NULL as 0."""
+    cols = parts or STAGED_FARE_PARTS
+    total = None
+    for p in cols:
+        term = F.coalesce(_col(p).cast(SUMMABLE), F.lit(0).cast(SUMMABLE))
+        total = term if total is None else total + term
+    return total
