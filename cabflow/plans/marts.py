@@ -36,6 +36,9 @@ from cabflow.sources import read_feed
 HISTORY_START = "2019-02-01"
 HISTORY_END = "2022-11-01"
 
+# Service labels of the four trip feeds.
+SERVICES = ["HV", "Yellow", "Green", "FHV"]
+
 UNION_COLUMNS = [
     "service",
     "pickup_datetime",
@@ -332,14 +335,14 @@ def month_over_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("service", pickup_month("pickup_datetime").alias("month"))
         .agg(F.count(F.lit(1)).alias("trips"))
     )
-    spark_months = spark.range(1).select(
-        F.explode(
-            F.sequence(F.lit(HISTORY_START).cast("date"), F.date_sub(F.lit(HISTORY_END).cast("date"), 1), F.expr("INTERVAL 1 MONTH"))
-        ).alias("d")
-    ).select(F.date_format("d", "yyyy-MM").alias("month"))
-    services = spark.createDataFrame([("HV",), ("Yellow",), ("Green",), ("FHV",)], "service string")
-    grid = F.broadcast(services.crossJoin(spark_months))
-    filled = grid.join(counts, ["service", "month"], "left").withColumn("trips", F.coalesce("trips", F.lit(0)))
+    months = F.sequence(F.lit(HISTORY_START).cast("date"), F.date_sub(F.lit(HISTORY_END).cast("date"), 1), F.expr("INTERVAL 1 MONTH"))
+    grid = (
+        spark.range(1)
+        .select(F.explode(F.array(*[F.lit(s) for s in SERVICES])).alias("service"))
+        .select("service", F.explode(months).alias("d"))
+        .select("service", F.date_format("d", "yyyy-MM").alias("month"))
+    )
+    filled = F.broadcast(grid).join(counts, ["service", "month"], "left").withColumn("trips", F.coalesce("trips", F.lit(0)))
     prev = F.lag("trips").over(Window.partitionBy("service").orderBy("month"))
     return (
         filled.withColumn("prev_trips", prev)
