@@ -23,6 +23,7 @@ from cabflow.operators.sinks import (
     write_clustered,
     write_month_table,
 )
+from cabflow.operators.projections import project_feed
 from cabflow.plans.staging import trip_facts_view
 from cabflow.schemas import FEEDS, FHV_SCHEMA, HV_RAW_COLUMNS, HV_RAW_SCHEMA
 from cabflow.session import fresh_dir
@@ -172,7 +173,7 @@ def rebuild_feed_table(spark: SparkSession, data_dir: str, feed: str, table: str
     spec = FEEDS[feed]
     source = table_path(data_dir, spec.table)
     external = read_external(spark, source, reference_file=source)
-    kept = external.select(*spec.kept_columns)
+    kept = project_feed(external, feed)
     replace_partitioned(kept, table, spec.pickup_col)
     schema = _schema_plus(T.StructType([spec.schema[c] for c in spec.kept_columns]), ("pickup_date", T.DateType()))
     return _columns(spark.read.schema(schema).parquet(table), schema)

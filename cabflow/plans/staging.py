@@ -23,6 +23,7 @@ from cabflow.functions import (
     surrogate_key,
 )
 from cabflow.operators.joins import attach_zone, is_small, zone_names
+from cabflow.operators.projections import materialize_view
 from cabflow.schemas import EXACT, ZONE_SCHEMA
 from cabflow.session import fresh_dir
 from cabflow.sources import read_declared, read_feed
@@ -210,8 +211,7 @@ def read_zone_seed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_hv_trips(spark: SparkSession, data_dir: str, view: str = "stage_hv_trips") -> DataFrame:
     """Publish cleaned high-volume trips as a view; nothing is stored."""
-    stage_trips(read_hv_raw(spark, data_dir)).createOrReplaceTempView(view)
-    return spark.table(view)
+    return materialize_view(stage_trips(read_hv_raw(spark, data_dir)), view)
 
 
 def write_zone_dimension(spark: SparkSession, data_dir: str, path: str) -> DataFrame:

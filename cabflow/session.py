@@ -15,15 +15,28 @@ from pyspark.sql import SparkSession
 _LOCAL_FALLBACK: dict[str, str] = {}
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "cabflow") -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "cabflow",
+    driver_memory: str | None = None,
+) -> SparkSession:
+    """A session with adaptive execution on and the web UI off.
+
+    Adaptive execution sizes shuffle partitions at run time; the small minimum
+    partition size keeps enough write tasks when a date-partitioned table is
+    written from little data (many small per-date files), while large inputs
+    are still cut to the advisory partition size and skewed keys are split.
+    """
+    builder = SparkSession.builder.master(master).appName(app_name)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.ui.enabled", "false")
+        builder.config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "static")
         .getOrCreate()

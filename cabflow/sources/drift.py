@@ -68,3 +68,27 @@ def conform_schema(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Physical type names used in landing listings ('name:type' entries) and the Spark type each reads as.
+PHYSICAL_TYPES: dict[str, T.DataType] = {
+    "null": T.NullType(),
+    "int32": T.IntegerType(),
+    "int64": T.LongType(),
+    "double": T.DoubleType(),
+    "float": T.FloatType(),
+    "string": T.StringType(),
+    "large_string": T.StringType(),
+    "bool": T.BooleanType(),
+    "timestamp[us]": T.TimestampNTZType(),
+    "timestamp[ns]": T.TimestampNTZType(),
+}
+
+
+def schema_from_entries(entries: list[str]) -> T.StructType:
+    """A physical schema from listing entries such as 'SR_Flag:int64' (split at the first colon)."""
+    fields = []
+    for entry in entries:
+        name, _, kind = entry.partition(":")
+        fields.append(T.StructField(name, PHYSICAL_TYPES[kind], True))
+    return T.StructType(fields)
