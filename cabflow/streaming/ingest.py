@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabflow.operators.joins import is_small
 from cabflow.operators.sinks import with_partition_date
 from cabflow.plans.checks import QUARANTINE_COLUMNS, validation_reasons
 from cabflow.schemas import HV_RAW_SCHEMA, with_file_column
@@ -125,9 +126,10 @@ def validate_stream(
     Every micro-batch writes both outcomes under its batch id in one pass.
     """
     ids = zone_seed.select(F.col("locationid").alias("_zid")).distinct()
+    small = is_small(ids)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = validation_reasons(batch, ids, broadcast=True)
+        checked = validation_reasons(batch, ids, broadcast=small)
         outcome = F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("clean"))
         (
             checked.withColumn("outcome", outcome)
