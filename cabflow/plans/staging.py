@@ -23,6 +23,7 @@ from cabflow.functions import (
     surrogate_key,
 )
 from cabflow.operators.joins import attach_zone, is_small, zone_names
+from cabflow.operators.partitioning import spread_if_narrow
 from cabflow.operators.projections import materialize_view
 from cabflow.schemas import EXACT, ZONE_SCHEMA
 from cabflow.session import fresh_dir
@@ -228,7 +229,8 @@ def zone_dimension_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_trip_facts_at(spark: SparkSession, data_dir: str, root: str, limit: int | None = None) -> DataFrame:
     """Build the dimension, then the facts, as tables under ``root`` (each replaced)."""
     dim = write_zone_dimension(spark, data_dir, f"{root}/dimension_zones")
-    facts = trip_facts(stage_trips(read_hv_raw(spark, data_dir), limit=limit), dim)
+    raw = read_hv_raw(spark, data_dir)
+    facts = trip_facts(stage_trips(raw if limit is not None else spread_if_narrow(raw), limit=limit), dim)
     facts.write.mode("overwrite").parquet(f"{root}/fact_trips")
     return spark.read.parquet(f"{root}/fact_trips")
 
