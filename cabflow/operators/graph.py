@@ -2,13 +2,12 @@
 
 Edge weights are aggregated from the data by Spark; the graph then has one
 row per node pair with traffic, bounded by the square of the node count.
-Rank held by dangling nodes (no outgoing weight) flows into a virtual sink
-node that spreads it evenly over all nodes on the next step, so every step
-is one join of the transition table with the previous ranks and one grouped
-sum. The fixpoint is the same as redistributing dangling rank in place. Steps
-run in blocks: the plan of a block grows linearly, then ``checkpoint()`` (in
-the shared checkpoint folder) cuts the lineage and one action reads the
-block's largest relative change.
+Each power-iteration step joins the transition table with the current ranks
+(broadcast when the node count is small) and sums per destination. The rank
+table is checkpointed into the shared checkpoint folder after every step, so
+the plan never grows, and one action per step reads the largest relative
+change and the rank held by dangling nodes, which the next step spreads
+evenly over all nodes.
 """
 
 from __future__ import annotations
@@ -16,58 +15,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.operators.joins import BROADCAST_ROW_LIMIT
+
 
 def flow_rank(
     edges: DataFrame,
     nodes: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-9,
-    max_blocks: int = 60,
-    block: int = 10,
+    tol: float = 1e-8,
+    max_iter: int = 500,
 ) -> DataFrame:
     """Fixpoint of r(v) = (1-d)/N + d * (sum_u r(u) w(u,v)/out(u) + dangling/N).
 
     ``edges`` has (src, dst, w); ``nodes`` has (id) and must contain every
-    endpoint. Returns (id, rank) with ranks summing to 1.
+    endpoint. Dangling nodes have no outgoing weight. Iterates until the
+    largest relative change of a step is below ``tol``; the remaining error is
+    then below tol * d / (1 - d). Returns (id, rank) with ranks summing to 1.
     """
-    stats = nodes.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("top")).first()
-    n, sink = stats.n, stats.top + 1
+    n = nodes.count()
     out = edges.groupBy("src").agg(F.sum("w").alias("_out"))
-    dangling = nodes.join(out, nodes["id"] == out["src"], "left_anti")
-    transitions = (
-        edges.join(out, "src")
-        .select("src", "dst", (F.col("w") / F.col("_out")).alias("p"))
-        .unionByName(dangling.select(F.col("id").alias("src"), F.lit(sink).alias("dst"), F.lit(1.0).alias("p")))
-        .unionByName(nodes.select(F.lit(sink).alias("src"), F.col("id").alias("dst"), F.lit(1.0 / n).alias("p")))
-        .checkpoint()
-    )
+    transitions = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")).checkpoint()
     members = (
-        nodes.select("id", F.lit(False).alias("is_sink"))
-        .unionByName(nodes.limit(1).select(F.lit(sink).alias("id"), F.lit(True).alias("is_sink")))
+        nodes.join(out.select(F.col("src").alias("id"), F.lit(False).alias("_has_out")), "id", "left")
+        .select("id", F.col("_has_out").isNull().alias("dangling"))
         .checkpoint()
     )
+    ranks = members.select("id", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
+    dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0)))).first()[0]
     base = (1.0 - damping) / n
-    ranks = members.select("id", "is_sink", F.when(F.col("is_sink"), 0.0).otherwise(1.0 / n).alias("rank")).checkpoint()
-    for _ in range(max_blocks):
-        start = ranks
-        for _ in range(block):
-            inflow = (
-                transitions.join(F.broadcast(ranks.select(F.col("id").alias("src"), "rank")), "src")
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.sum(F.col("p") * F.col("rank")).alias("_in"))
-            )
-            got = F.coalesce(F.col("_in"), F.lit(0.0))
-            ranks = members.join(inflow, "id", "left").select(
-                "id", "is_sink", F.when(F.col("is_sink"), got).otherwise(F.lit(base) + F.lit(damping) * got).alias("rank")
+    small = n <= BROADCAST_ROW_LIMIT
+    for _ in range(max_iter):
+        current = ranks.select(F.col("id").alias("src"), "rank")
+        inflow = (
+            transitions.join(F.broadcast(current) if small else current, "src")
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.sum(F.col("p") * F.col("rank")).alias("_in"))
+        )
+        spread = F.lit(dangling_mass / n)
+        ranks = (
+            ranks.select("id", "dangling", F.col("rank").alias("_prev"))
+            .join(inflow, "id", "left")
+            .select(
+                "id",
+                "dangling",
+                "_prev",
+                (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + spread)).alias("rank"),
             )
-        ranks = ranks.checkpoint()
-        change = (
-            ranks.where(~F.col("is_sink"))
-            .join(start.select("id", F.col("rank").alias("_before")), "id")
-            .agg(F.max(F.abs(F.col("rank") - F.col("_before")) / F.col("rank")).alias("delta"))
-            .first()
-            .delta
+            .checkpoint()
         )
-        if change < tol:
+        stats = ranks.agg(
+            F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")).alias("delta"),
+            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("mass"),
+        ).first()
+        dangling_mass = stats.mass
+        ranks = ranks.drop("_prev")
+        if stats.delta < tol:
             break
-    return ranks.where(~F.col("is_sink")).select("id", "rank")
+    return ranks.select("id", "rank")
