@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.operators.joins import BROADCAST_ROW_LIMIT
+from cabflow.session import shared_root
 
 
 def flow_rank(
@@ -32,6 +33,7 @@ def flow_rank(
     largest relative change of a step is below ``tol``; the remaining error is
     then below tol * d / (1 - d). Returns (id, rank) with ranks summing to 1.
     """
+    shared_root(edges.sparkSession)
     n = nodes.count()
     out = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     transitions = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")).checkpoint()

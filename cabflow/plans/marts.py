@@ -748,3 +748,55 @@ SELECT u.service, u.pickup_location_id, CAST(date_trunc('month', u.pickup_dateti
 FROM ({UNION_SERVICES_SQL}) u LEFT JOIN zone_lookup z ON u.pickup_location_id = z.locationid
 GROUP BY 1, 2, 3, 4
 """
+
+
+# ---------------------------------------------------------------- travel times and base quality
+
+
+def zone_pair_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip duration per known pickup and drop-off zone pair and hour of day: exact median and 90th percentile.
+
+    Durations are counted per (pair, hour, seconds) first, so a hot airport
+    route costs one row per distinct duration, not per trip.
+    """
+    ids = bounded_broadcast(zones(spark, data_dir).select(F.col("locationid").alias("_zid")).distinct())
+    s = staged(spark, data_dir).where(F.col("trip_time").isNotNull() & (F.col("trip_time") > 0))
+    known = s.join(ids.select(F.col("_zid").alias("PickUp_LocationID")), "PickUp_LocationID", "left_semi").join(
+        ids.select(F.col("_zid").alias("DropOff_LocationID")), "DropOff_LocationID", "left_semi"
+    )
+    trips = known.select(
+        F.col("PickUp_LocationID").alias("pickup_location_id"),
+        F.col("DropOff_LocationID").alias("dropoff_location_id"),
+        F.hour("pickup_datetime").alias("hour_of_day"),
+        F.col("trip_time").alias("seconds"),
+    )
+    pct = nearest_rank_percentiles(
+        trips, ["pickup_location_id", "dropoff_location_id", "hour_of_day"], "seconds", {"p50_seconds": 50, "p90_seconds": 90}
+    )
+    return pct.select(
+        "pickup_location_id",
+        "dropoff_location_id",
+        "hour_of_day",
+        F.col("n").alias("trips"),
+        (F.col("value_sum").cast("double") / F.col("n")).alias("mean_seconds"),
+        "p50_seconds",
+        "p90_seconds",
+    )
+
+
+ZONE_PAIR_TRAVEL_TIME_SQL = f"""
+WITH s AS ({STAGED_TRIPS_SQL}),
+t AS (
+  SELECT PickUp_LocationID AS pu, DropOff_LocationID AS dz, CAST(hour(pickup_datetime) AS INTEGER) AS hr, trip_time AS secs
+  FROM s
+  WHERE trip_time > 0 AND PickUp_LocationID IN (SELECT locationid FROM zone_lookup)
+    AND DropOff_LocationID IN (SELECT locationid FROM zone_lookup)
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY pu, dz, hr ORDER BY secs) AS rn,
+             count(*) OVER (PARTITION BY pu, dz, hr) AS n FROM t)
+SELECT pu AS pickup_location_id, dz AS dropoff_location_id, hr AS hour_of_day, count(*) AS trips,
+       avg(secs) AS mean_seconds,
+       min(secs) FILTER (WHERE rn * 100 >= n * 50) AS p50_seconds,
+       min(secs) FILTER (WHERE rn * 100 >= n * 90) AS p90_seconds
+FROM r GROUP BY 1, 2, 3
+"""

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cabflow.operators.graph import flow_rank
 from cabflow.operators.joins import is_small
 from cabflow.plans.marts import staged, zones
-from cabflow.session import shared_root
 
 
 def zone_flow_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -25,7 +24,6 @@ def zone_flow_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's flow rank and its position (1 = most central, ties to the smaller id)."""
-    shared_root(spark)
     edges, nodes = zone_flow_edges(spark, data_dir)
     ranks = flow_rank(edges, nodes)
     # The ranking runs over one row per zone, a bounded dimension.

@@ -49,3 +49,8 @@ def test_revenue_mart_is_stored_and_checked(spark, small_dir, odd_dir, tmp_path)
     # The odd tables carry taxi rows whose total is NULL in every row of a group.
     with pytest.raises(ValueError):
         marts.write_monthly_zone_revenue(spark, odd_dir, str(tmp_path / "odd_mart"))
+
+
+def test_zone_pair_travel_time_matches_sql(spark, small_dir, odd_dir):
+    for d in (small_dir, odd_dir):
+        assert_same(marts.zone_pair_travel_time(spark, d), duck(d), marts.ZONE_PAIR_TRAVEL_TIME_SQL)
