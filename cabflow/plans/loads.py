@@ -172,7 +172,7 @@ def rebuild_feed_table(spark: SparkSession, data_dir: str, feed: str, table: str
     """Present all of a feed's files as one external table and rebuild its date-partitioned table."""
     spec = FEEDS[feed]
     source = table_path(data_dir, spec.table)
-    external = read_external(spark, source, reference_file=source)
+    external = read_external(spark, source, schema_file=source)
     kept = project_feed(external, feed)
     replace_partitioned(kept, table, spec.pickup_col)
     schema = _schema_plus(T.StructType([spec.schema[c] for c in spec.kept_columns]), ("pickup_date", T.DateType()))

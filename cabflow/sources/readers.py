@@ -57,12 +57,12 @@ def read_month(
     return tagged.where(F.col(file_column) == F.lit(wanted)).drop(file_column)
 
 
-def read_external(spark: SparkSession, files: str | list[str], reference_file: str | None = None) -> DataFrame:
+def read_external(spark: SparkSession, files: str | list[str], schema_file: str | None = None) -> DataFrame:
     """All files of a feed as one table, typed by one designated file's schema."""
     paths = [files] if isinstance(files, str) else list(files)
-    if reference_file is None:
+    if schema_file is None:
         return spark.read.parquet(*paths)
-    schema = spark.read.parquet(reference_file).schema
+    schema = spark.read.parquet(schema_file).schema
     return spark.read.schema(schema).parquet(*paths)
 
 

@@ -6,7 +6,7 @@ from cabflow.operators.graph import flow_rank
 from cabflow.plans import network
 
 
-def _reference(edges, nodes, d=0.85, iters=2000):
+def _brute_force(edges, nodes, d=0.85, iters=2000):
     n = len(nodes)
     out = {}
     for (u, v), w in edges.items():
@@ -27,7 +27,7 @@ def test_flow_rank_matches_brute_force_on_a_small_graph(spark):
     e = spark.createDataFrame([(u, v, w) for (u, v), w in edges.items()], "src long, dst long, w double")
     nd = spark.createDataFrame([(v,) for v in nodes], "id long")
     got = {r.id: r.rank for r in flow_rank(e, nd).collect()}
-    want = _reference(edges, nodes)
+    want = _brute_force(edges, nodes)
     assert abs(sum(got.values()) - 1.0) < 1e-9
     assert all(abs(got[v] - want[v]) <= 1e-6 * want[v] for v in nodes)
 
@@ -36,7 +36,7 @@ def test_zone_flow_rank_matches_brute_force(spark, small_dir):
     edges_df, nodes_df = network.zone_flow_edges(spark, small_dir)
     edges = {(r.src, r.dst): r.w for r in edges_df.collect()}
     nodes = [r.id for r in nodes_df.collect()]
-    want = _reference(edges, nodes)
+    want = _brute_force(edges, nodes)
     got = network.zone_flow_rank(spark, small_dir).collect()
     assert len(got) == len(nodes)
     assert all(abs(r.flow_rank - want[r.location_id]) <= 1e-6 * want[r.location_id] for r in got)

@@ -37,10 +37,10 @@ def test_month_from_a_path_template(spark, tmp_path):
     assert len(got.columns) == 24
 
 
-def test_external_table_typed_by_its_reference_file(spark, tmp_path):
+def test_external_table_typed_by_one_designated_file(spark, tmp_path):
     pq.write_table(pa.table({"a": pa.array([1], pa.int64())}), str(tmp_path / "ref.parquet"))
     pq.write_table(pa.table({"a": pa.array([2], pa.int64()), "z": [1.0]}), str(tmp_path / "other.parquet"))
-    got = read_external(spark, str(tmp_path / "*.parquet"), reference_file=str(tmp_path / "ref.parquet"))
+    got = read_external(spark, str(tmp_path / "*.parquet"), schema_file=str(tmp_path / "ref.parquet"))
     assert got.columns == ["a"] and sorted(r.a for r in got.collect()) == [1, 2]
 
 
