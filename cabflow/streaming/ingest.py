@@ -13,6 +13,8 @@ a failure rewrites the same rows instead of adding them again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,6 +75,21 @@ def hourly_zone_counts(
     under its batch id; the current table is their sum. No watermark drops
     late rows and no state store grows with the history.
     """
+    query = (
+        landed_file_stream(spark, landing, max_files_per_trigger)
+        .writeStream.foreachBatch(hourly_delta_writer(out))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query)
+
+
+def hourly_delta_writer(out: str) -> Callable[[DataFrame, int], None]:
+    """Micro-batch writer: the batch's counts per (hour, zone) replace the partition of its batch id.
+
+    Replaying a batch after a failure rewrites the same partition, so no row is counted twice.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(
@@ -87,14 +104,7 @@ def hourly_zone_counts(
             .parquet(out)
         )
 
-    query = (
-        landed_file_stream(spark, landing, max_files_per_trigger)
-        .writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
+    return write_batch
 
 
 HOURLY_DELTA_SCHEMA = T.StructType(
@@ -125,6 +135,18 @@ def validate_stream(
 
     Every micro-batch writes both outcomes under its batch id in one pass.
     """
+    query = (
+        landed_file_stream(spark, landing, max_files_per_trigger)
+        .writeStream.foreachBatch(validated_batch_writer(zone_seed, out))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(query)
+
+
+def validated_batch_writer(zone_seed: DataFrame, out: str) -> Callable[[DataFrame, int], None]:
+    """Micro-batch writer: checked rows of the batch, by outcome, replace the partitions of its batch id."""
     ids = zone_seed.select(F.col("locationid").alias("_zid")).distinct()
     small = is_small(ids)
 
@@ -140,14 +162,7 @@ def validate_stream(
             .parquet(out)
         )
 
-    query = (
-        landed_file_stream(spark, landing, max_files_per_trigger)
-        .writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
+    return write_batch
 
 
 def read_validated(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:

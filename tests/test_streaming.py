@@ -83,3 +83,24 @@ def test_stream_validation_equals_the_batch_split(spark, odd_dir, tmp_path):
     want_clean, want_quarantine = checks.split_valid_rows(spark, rows, marts.zones(spark, odd_dir), str(tmp_path / "batch"))
     assert _same(quarantine, want_quarantine)
     assert _same(clean.select(*rows.columns), want_clean.select(*rows.columns))
+
+
+def test_a_replayed_batch_is_not_counted_twice(spark, odd_dir, tmp_path):
+    from cabflow.streaming.ingest import hourly_delta_writer, validated_batch_writer
+
+    rows = read_feed(spark, odd_dir, "fhvhv")
+    first, second = rows.where(F.col("source_file") < "fhvhv_tripdata_2020-06.parquet"), rows.where(
+        F.col("source_file") >= "fhvhv_tripdata_2020-06.parquet"
+    )
+    out = str(tmp_path / "hourly")
+    write = hourly_delta_writer(out)
+    write(first, 0)
+    write(second, 1)
+    write(second, 1)
+    assert read_hourly_zone_counts(spark, out).agg(F.sum("trips")).first()[0] == rows.count()
+    checked = str(tmp_path / "checked")
+    write_checked = validated_batch_writer(marts.zones(spark, odd_dir), checked)
+    write_checked(first, 0)
+    write_checked(first, 0)
+    clean, quarantine = read_validated(spark, checked)
+    assert clean.count() + quarantine.count() == first.count()
