@@ -126,7 +126,8 @@ LOADED_MONTHS_SCHEMA = T.StructType([T.StructField("source_month", T.StringType(
 
 def loaded_months(spark: SparkSession, marker_path: str) -> DataFrame:
     """Months whose load committed, from the completion markers (created empty on first use)."""
-    spark.createDataFrame([], LOADED_MONTHS_SCHEMA).write.mode("append").parquet(marker_path)
+    empty = spark.range(0).select(F.lit(None).cast("string").alias("source_month"))
+    empty.write.mode("append").parquet(marker_path)
     return spark.read.schema(LOADED_MONTHS_SCHEMA).parquet(marker_path)
 
 

@@ -57,7 +57,7 @@ def conform_schema(
         groups[key].append(path)
         schemas[key] = schema
     if not groups:
-        return spark.createDataFrame([], target)
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in target.fields])
     parts = []
     for key, paths in sorted(groups.items()):
         physical = schemas[key]
