@@ -68,10 +68,17 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
-def materialize_table(df: DataFrame, path: str) -> DataFrame:
-    """Rebuild an unpartitioned table and return it as stored."""
+def materialize_table(df: DataFrame, path: str, name: str | None = None) -> DataFrame:
+    """Rebuild an unpartitioned table at ``path`` and return it as stored.
+
+    With ``name`` the stored table is also published under that logical name
+    for this session, so later models can read it with ``ref``.
+    """
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    if name:
+        stored.createOrReplaceTempView(name)
+    return stored
 
 
 def land_raw(df: DataFrame, root: str, file_column: str = "source_file") -> None:

@@ -25,6 +25,7 @@ from cabflow.functions import (
 from cabflow.operators.joins import attach_zone, is_small, zone_names
 from cabflow.operators.partitioning import spread_if_narrow
 from cabflow.operators.projections import materialize_view
+from cabflow.operators.sinks import materialize_table
 from cabflow.schemas import EXACT, ZONE_SCHEMA
 from cabflow.session import fresh_dir
 from cabflow.sources import read_declared, read_feed
@@ -217,8 +218,7 @@ def stage_hv_trips(spark: SparkSession, data_dir: str, view: str = "stage_hv_tri
 
 def write_zone_dimension(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Write the zone dimension as a table at ``path``, replacing earlier content."""
-    zone_dimension(read_zone_seed(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return materialize_table(zone_dimension(read_zone_seed(spark, data_dir)), path, "dimension_zones")
 
 
 def zone_dimension_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,8 +231,7 @@ def build_trip_facts_at(spark: SparkSession, data_dir: str, root: str, limit: in
     dim = write_zone_dimension(spark, data_dir, f"{root}/dimension_zones")
     raw = read_hv_raw(spark, data_dir)
     facts = trip_facts(stage_trips(raw if limit is not None else spread_if_narrow(raw), limit=limit), dim)
-    facts.write.mode("overwrite").parquet(f"{root}/fact_trips")
-    return spark.read.parquet(f"{root}/fact_trips")
+    return materialize_table(facts, f"{root}/fact_trips", "fact_trips")
 
 
 def build_trip_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from cabflow.sources.readers import (
     read_feed,
     read_month,
     read_table,
+    ref,
     sql_over_view,
     union_month_tables,
 )
@@ -21,6 +22,7 @@ __all__ = [
     "read_feed",
     "read_month",
     "read_table",
+    "ref",
     "sql_over_view",
     "union_month_tables",
 ]

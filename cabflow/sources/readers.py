@@ -23,6 +23,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def ref(spark: SparkSession, name: str) -> DataFrame:
+    """A model or table published in this session under a logical name."""
+    return spark.table(name)
+
+
 def read_declared(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     """Read Parquet under a fixed schema: columns match by name, a missing one is NULL."""
     paths = [path] if isinstance(path, str) else list(path)

@@ -79,3 +79,11 @@ def test_strict_parsing_raises(spark):
     ok = spark.createDataFrame([("",)], "d string").select(parse_base_number("d", strict=True).alias("v"))
     assert ok.first().v is None
     assert F is not None
+
+
+def test_stored_models_are_published_by_name(spark, small_dir):
+    from cabflow.sources import ref
+
+    facts = staging.build_trip_facts(spark, small_dir)
+    assert ref(spark, "fact_trips").count() == facts.count()
+    assert ref(spark, "dimension_zones").count() == 265
