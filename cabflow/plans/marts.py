@@ -798,3 +798,74 @@ SELECT pu AS pickup_location_id, dz AS dropoff_location_id, hr AS hour_of_day, c
        min(secs) FILTER (WHERE rn * 100 >= n * 90) AS p90_seconds
 FROM r GROUP BY 1, 2, 3
 """
+
+
+def driver_pay_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Driver pay per engaged hour (time on trips) per company and month.
+
+    engaged_hours sums trip_time of trips with both pay and duration known;
+    pay_per_hour is NULL when no such time was logged.
+    """
+    hv = read_feed(spark, data_dir, "fhvhv", with_source_file=False)
+    known = F.col("driver_pay").isNotNull() & F.col("trip_time").isNotNull() & (F.col("trip_time") > 0)
+    out = hv.groupBy(
+        company_name("hvfhs_license_num").alias("company"), pickup_month("pickup_datetime").alias("pickup_month")
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(F.when(known, F.col("driver_pay"))).alias("driver_pay"),
+        (F.sum(F.when(known, F.col("trip_time"))) / 3600.0).alias("engaged_hours"),
+    )
+    return out.withColumn("pay_per_hour", F.when(F.col("engaged_hours") > 0, F.col("driver_pay") / F.col("engaged_hours")))
+
+
+def airport_wait_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request-to-pickup wait at airport pickup zones per zone and hour: trips, mean, exact p50 and p90 seconds."""
+    airports = bounded_broadcast(
+        zones(spark, data_dir).where(F.col("service_zone") == "Airports").select(F.col("locationid").alias("PickUp_LocationID")).distinct()
+    )
+    s = staged(spark, data_dir).where(
+        F.col("request_datetime").isNotNull() & (F.col("pickup_datetime") >= F.col("request_datetime"))
+    )
+    waits = s.join(airports, "PickUp_LocationID", "left_semi").select(
+        F.col("PickUp_LocationID").alias("pickup_location_id"),
+        F.hour("pickup_datetime").alias("hour_of_day"),
+        F.timestamp_diff("SECOND", "request_datetime", "pickup_datetime").alias("wait_s"),
+    )
+    pct = nearest_rank_percentiles(waits, ["pickup_location_id", "hour_of_day"], "wait_s", {"p50_wait_s": 50, "p90_wait_s": 90})
+    return pct.select(
+        "pickup_location_id",
+        "hour_of_day",
+        F.col("n").alias("trips"),
+        (F.col("value_sum").cast("double") / F.col("n")).alias("mean_wait_s"),
+        "p50_wait_s",
+        "p90_wait_s",
+    )
+
+
+DRIVER_PAY_PER_HOUR_SQL = """
+WITH a AS (
+  SELECT CASE hvfhs_license_num WHEN 'HV0002' THEN 'Juno' WHEN 'HV0003' THEN 'Uber'
+              WHEN 'HV0004' THEN 'Via' WHEN 'HV0005' THEN 'Lyft' END AS company,
+         strftime(pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS trips,
+         sum(driver_pay) FILTER (WHERE driver_pay IS NOT NULL AND trip_time > 0) AS driver_pay,
+         sum(trip_time) FILTER (WHERE driver_pay IS NOT NULL AND trip_time > 0) / 3600.0 AS engaged_hours
+  FROM hv_trips GROUP BY 1, 2
+)
+SELECT *, CASE WHEN engaged_hours > 0 THEN driver_pay / engaged_hours END AS pay_per_hour FROM a
+"""
+
+AIRPORT_WAIT_BY_HOUR_SQL = f"""
+WITH s AS ({STAGED_TRIPS_SQL}),
+w AS (
+  SELECT PickUp_LocationID AS z, CAST(hour(pickup_datetime) AS INTEGER) AS hr,
+         date_sub('second', request_datetime, pickup_datetime) AS wait_s
+  FROM s
+  WHERE request_datetime IS NOT NULL AND pickup_datetime >= request_datetime
+    AND PickUp_LocationID IN (SELECT locationid FROM zone_lookup WHERE service_zone = 'Airports')
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY z, hr ORDER BY wait_s) AS rn, count(*) OVER (PARTITION BY z, hr) AS n FROM w)
+SELECT z AS pickup_location_id, hr AS hour_of_day, count(*) AS trips, avg(wait_s) AS mean_wait_s,
+       min(wait_s) FILTER (WHERE rn * 100 >= n * 50) AS p50_wait_s,
+       min(wait_s) FILTER (WHERE rn * 100 >= n * 90) AS p90_wait_s
+FROM r GROUP BY 1, 2
+"""

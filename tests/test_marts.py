@@ -54,3 +54,9 @@ def test_revenue_mart_is_stored_and_checked(spark, small_dir, odd_dir, tmp_path)
 def test_zone_pair_travel_time_matches_sql(spark, small_dir, odd_dir):
     for d in (small_dir, odd_dir):
         assert_same(marts.zone_pair_travel_time(spark, d), duck(d), marts.ZONE_PAIR_TRAVEL_TIME_SQL)
+
+
+@pytest.mark.parametrize("name", ["driver_pay_per_hour", "airport_wait_by_hour"])
+def test_added_marts_match_sql(spark, small_dir, odd_dir, name):
+    for d in (small_dir, odd_dir):
+        assert_same(getattr(marts, name)(spark, d), duck(d), getattr(marts, name.upper() + "_SQL"))
