@@ -35,10 +35,14 @@ def test_trip_facts_on_odd_rows(spark, odd_dir):
 
 
 def test_facts_plan_broadcasts_both_zone_joins(spark, small_dir):
-    plan = staging.trip_facts_view(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    facts = staging.trip_facts_view(spark, small_dir)
+    plan = facts._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") == 2
-    assert "SortMergeJoin" not in plan
+    assert "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+    facts.collect()
+    final = facts._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final and "ReusedExchange" in final
 
 
 def test_preview_is_repeatable_subset(spark, small_dir):
