@@ -57,6 +57,7 @@ def test_preview_is_repeatable_subset(spark, small_dir):
 def test_base_number_parsing(spark):
     from cabflow.functions import originating_base, parse_base_number
 
+    # Base codes made up for the test, including malformed ones.
     rows = [
         ("B02510", None, 2510, 2510),
         ("B02510 ", "", 2510, 2510),

@@ -26,6 +26,7 @@ def test_flags_default_only_null_and_empty(spark):
 
 
 def test_company_names_compare_exactly(spark):
+    # Licensee codes made up for the test, plus a lower-case and an unknown one.
     df = spark.createDataFrame([("HV0002",), ("HV0003",), ("HV0004",), ("HV0005",), ("hv0003",), ("HV0007",), (None,)], "c string")
     assert [r[0] for r in df.select(company_name("c")).collect()] == ["Juno", "Uber", "Via", "Lyft", None, None, None]
 

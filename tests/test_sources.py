@@ -50,6 +50,7 @@ def test_sql_over_a_view(spark):
 
 
 def _fhv_file(path, pu_type, sr_type, n=3):
+    # A legacy monthly file made up for the test, with the given physical types.
     when = [dt.datetime(2020, 1, 1, 10, i) for i in range(n)]
     cols = {
         "dispatching_base_num": ["B00001"] * n,
