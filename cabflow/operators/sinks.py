@@ -150,12 +150,14 @@ def backfill_months(
     """Load every month from ``start`` to ``end`` (inclusive) not yet loaded into ``table``.
 
     One job for all due months: rows are tagged with the month in their file
-    name, months with a completion marker are removed by an anti join, and the
-    rest are written partitioned by (source_month, pickup_date) with dynamic
-    overwrite. Markers are appended only after the data commit, so a run that
-    stopped midway left none for its months and the next run rewrites exactly
-    those partitions: no month is loaded twice or lost. Returns the months
-    this run marked.
+    name and months with a completion marker are removed by an anti join. The
+    months to load are fixed first (one short string per month reaches the
+    driver); exactly those are written, partitioned by (source_month,
+    pickup_date) with dynamic overwrite, and then marked. A run that stopped
+    midway left no marker for its months, so the next run rewrites exactly
+    those partitions: no month is loaded twice or lost, and a month that lands
+    while the job runs waits for the next run. Returns the months this run
+    loaded.
     """
     marker = f"{table.rstrip('/')}/_loaded_months"
     tagged = rows.withColumn("source_month", file_month(file_column)).drop(file_column)
@@ -163,7 +165,11 @@ def backfill_months(
     done = loaded_months(spark, marker)
     side = F.broadcast(done) if is_small(done) else done
     todo = due.join(side, "source_month", "left_anti")
-    overwrite_partitions(with_partition_date(todo, ts_col), table, ["source_month", "pickup_date"])
-    new_months = todo.select("source_month").distinct()
-    new_months.write.mode("append").parquet(marker)
-    return spark.read.schema(LOADED_MONTHS_SCHEMA).parquet(marker).join(side, "source_month", "left_anti")
+    months = sorted(r.source_month for r in todo.select("source_month").distinct().collect())
+    loaded = spark.range(1).select(F.explode(F.array(*[F.lit(m) for m in months] or [F.lit(None).cast("string")])).alias("source_month"))
+    loaded = loaded.where(F.col("source_month").isNotNull())
+    if months:
+        batch = todo.where(F.col("source_month").isin(months))
+        overwrite_partitions(with_partition_date(batch, ts_col), table, ["source_month", "pickup_date"])
+        loaded.write.mode("append").parquet(marker)
+    return loaded

@@ -140,3 +140,12 @@ def test_clustered_files_hold_narrow_zone_ranges(spark, small_dir, tmp_path):
     total = spark.read.parquet(path).select("PickUp_Borough", "PickUp_Zone").distinct().count()
     assert len(per_file) > 1
     assert sum(r.zones for r in per_file) <= total + len(per_file)
+
+
+def test_backfill_reports_the_months_it_loaded(spark, small_dir, tmp_path):
+    rows = read_feed(spark, small_dir, "fhvhv")
+    table = str(tmp_path / "t")
+    first = sorted(r.source_month for r in backfill_months(spark, rows, table, "2021-01", "2021-03").collect())
+    again = backfill_months(spark, rows, table, "2021-01", "2021-03").collect()
+    wider = sorted(r.source_month for r in backfill_months(spark, rows, table, "2020-12", "2021-03").collect())
+    assert first == ["2021-01", "2021-02", "2021-03"] and again == [] and wider == ["2020-12"]
