@@ -6,6 +6,7 @@ from cabflow.streaming.ingest import (
     landed_file_stream,
     read_hourly_zone_counts,
     read_validated,
+    snapshot_hourly_zone_counts,
     validate_stream,
 )
 
@@ -15,5 +16,6 @@ __all__ = [
     "landed_file_stream",
     "read_hourly_zone_counts",
     "read_validated",
+    "snapshot_hourly_zone_counts",
     "validate_stream",
 ]

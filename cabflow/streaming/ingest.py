@@ -117,12 +117,39 @@ HOURLY_DELTA_SCHEMA = T.StructType(
 )
 
 
-def read_hourly_zone_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The current counts: per-batch partial counts summed per hour and zone."""
+def read_hourly_zone_counts(spark: SparkSession, out: str, snapshot: str | None = None) -> DataFrame:
+    """The current counts: per-batch partial counts summed per hour and zone.
+
+    With a ``snapshot`` written by :func:`snapshot_hourly_zone_counts`, only
+    the batches after the snapshot are read (pruned on ``batch_id``) and
+    added to it.
+    """
     deltas = spark.read.schema(HOURLY_DELTA_SCHEMA).parquet(out)
+    if snapshot is not None:
+        base = spark.read.schema(HOURLY_DELTA_SCHEMA).parquet(snapshot)
+        upto = base.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            deltas = base.unionByName(deltas.where(F.col("batch_id") > F.lit(upto)))
     return deltas.groupBy("hour_start", "pickup_location_id").agg(F.sum("trips").alias("trips"))
 
 
+def snapshot_hourly_zone_counts(spark: SparkSession, out: str, snapshot: str) -> DataFrame:
+    """Write the current counts, tagged with the last batch id they include, to a new folder ``snapshot``.
+
+    Later reads start from the snapshot and add only newer batches; nothing is
+    deleted. Returns the snapshot as stored.
+    """
+    deltas = spark.read.schema(HOURLY_DELTA_SCHEMA).parquet(out)
+    upto = deltas.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        upto = -1
+    current = deltas.where(F.col("batch_id") <= F.lit(upto)).groupBy("hour_start", "pickup_location_id").agg(
+        F.sum("trips").alias("trips")
+    )
+    current.withColumn("batch_id", F.lit(upto).cast("bigint")).write.mode("errorifexists").parquet(snapshot)
+    return spark.read.schema(HOURLY_DELTA_SCHEMA).parquet(snapshot)
+
+
 def validate_stream(
     spark: SparkSession,
     landing: str,

@@ -104,3 +104,22 @@ def test_a_replayed_batch_is_not_counted_twice(spark, odd_dir, tmp_path):
     write_checked(first, 0)
     clean, quarantine = read_validated(spark, checked)
     assert clean.count() + quarantine.count() == first.count()
+
+
+def test_snapshot_then_newer_batches_equal_the_full_sum(spark, odd_dir, tmp_path):
+    from cabflow.streaming import snapshot_hourly_zone_counts
+    from cabflow.streaming.ingest import hourly_delta_writer
+
+    rows = read_feed(spark, odd_dir, "fhvhv")
+    files = _months(rows)
+    out = str(tmp_path / "hourly")
+    write = hourly_delta_writer(out)
+    write(rows.where(F.col("source_file") < files[10]), 0)
+    write(rows.where((F.col("source_file") >= files[10]) & (F.col("source_file") < files[20])), 1)
+    snap = str(tmp_path / "snapshot")
+    snapshot_hourly_zone_counts(spark, out, snap)
+    write(rows.where(F.col("source_file") >= files[20]), 2)
+    full = read_hourly_zone_counts(spark, out)
+    with_snapshot = read_hourly_zone_counts(spark, out, snap)
+    assert _same(full, with_snapshot)
+    assert with_snapshot.agg(F.sum("trips")).first()[0] == rows.count()
