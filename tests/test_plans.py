@@ -52,3 +52,23 @@ def test_marts_read_only_the_columns_they_use(spark, small_dir):
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
     assert "ReadSchema: struct<dispatching_base_num:string,pickup_datetime:timestamp_ntz,PULocationID:bigint>" in formatted
+
+
+def test_date_filters_prune_partitions_of_loaded_tables(spark, small_dir, tmp_path):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from cabflow.operators.sinks import backfill_months
+    from cabflow.plans import loads
+    from cabflow.sources import read_feed
+
+    table = str(tmp_path / "all_months")
+    backfill_months(spark, read_feed(spark, small_dir, "fhvhv"), table, "2021-01", "2021-03")
+    one_day = loads.read_monthly_table(spark, table).where(F.col("pickup_date") == F.lit(dt.date(2021, 2, 10)))
+    formatted = one_day._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    assert "PartitionFilters: [isnotnull(pickup_date" in formatted and "= 2021-02-10)" in formatted
+    files = {r.f for r in one_day.select(F.col("_metadata.file_path").alias("f")).collect()}
+    assert all("pickup_date=2021-02-10" in f for f in files)
