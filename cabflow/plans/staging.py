@@ -124,7 +124,8 @@ SELECT CAST(locationid AS DECIMAL(38,9)) AS locationid, borough, zone,
 FROM zone_lookup
 """
 
-TRIP_FACTS_SQL = f"""
+def _trip_facts_sql(staged_rows: str) -> str:
+    return f"""
 WITH staged AS ({STAGED_TRIPS_SQL}),
 dim AS ({ZONE_DIMENSION_SQL})
 SELECT s.dispatching_base_num, s.originating_base_num, s.request_datetime, s.pickup_datetime,
@@ -134,12 +135,20 @@ SELECT s.dispatching_base_num, s.originating_base_num, s.request_datetime, s.pic
        s.access_a_ride_flag, s.wav_request_flag, s.wav_match_flag, s.base_passenger_fare,
        s.tolls, s.black_car_fund, s.sales_tax, s.congestion_surcharge, s.airport_fee,
        s.tips, s.driver_pay
-FROM staged s
+FROM {staged_rows} s
 LEFT JOIN dim pz ON s.PickUp_LocationID = CAST(pz.locationid AS BIGINT)
 LEFT JOIN dim dz ON s.DropOff_LocationID = CAST(dz.locationid AS BIGINT)
 """
 
 
+TRIP_FACTS_SQL = _trip_facts_sql("staged")
+
+_PREVIEW_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in STAGED_COLUMNS)
+
+# The trial build: the first 100 staged rows under the same total order, then both zone joins.
+PREVIEW_TRIP_FACTS_SQL = _trip_facts_sql(f"(SELECT * FROM staged ORDER BY {_PREVIEW_ORDER} LIMIT 100)")
+
+
 def stage_trips(raw: DataFrame, strict: bool = False, limit: int | None = None) -> DataFrame:
     """Clean raw high-volume trips into the 24-column staging set.
 
@@ -247,3 +256,4 @@ def preview_trip_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_facts_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts as a lazy plan over the raw tables, for marts that aggregate them."""
     return trip_facts(stage_trips(read_hv_raw(spark, data_dir)), zone_dimension(read_zone_seed(spark, data_dir)))
+

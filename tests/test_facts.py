@@ -92,3 +92,8 @@ def test_stored_models_are_published_by_name(spark, small_dir):
     facts = staging.build_trip_facts(spark, small_dir)
     assert ref(spark, "fact_trips").count() == facts.count()
     assert ref(spark, "dimension_zones").count() == 265
+
+
+def test_preview_matches_sql(spark, small_dir, odd_dir):
+    for d in (small_dir, odd_dir):
+        assert_same(staging.preview_trip_facts(spark, d), duck(d), staging.PREVIEW_TRIP_FACTS_SQL)
