@@ -15,7 +15,7 @@ from cabflow.functions import exact_total, pickup_month
 from cabflow.operators.joins import is_small
 from cabflow.plans.loads import newest_month
 from cabflow.plans.marts import staged
-from cabflow.plans.staging import trip_facts_view
+from cabflow.plans.staging import TRIP_FACTS_SQL, trip_facts_view
 
 # ---------------------------------------------------------------- demand forecast
 
@@ -187,3 +187,30 @@ def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
         gid = sum(1 << (len(_DIMENSIONS) - 1 - i) for i, d in enumerate(_DIMENSIONS) if d not in cols)
         name = F.when(F.col("_gid") == gid, F.lit(figure)) if name is None else name.when(F.col("_gid") == gid, F.lit(figure))
     return grouped.select(name.alias("figure"), *_DIMENSIONS, "trips", "revenue", "avg_miles", "avg_fare")
+
+
+def _figure_gid(cols: list[str]) -> int:
+    return sum(1 << (len(_DIMENSIONS) - 1 - i) for i, d in enumerate(_DIMENSIONS) if d not in cols)
+
+
+_FIGURE_CASES = " ".join(f"WHEN {_figure_gid(cols)} THEN '{name}'" for name, cols in DASHBOARD_FIGURES)
+_FIGURE_SETS = ", ".join("(" + ", ".join(cols) + ")" for _, cols in DASHBOARD_FIGURES)
+_DIMENSION_LIST = ", ".join(_DIMENSIONS)
+
+DASHBOARD_CHARTS_SQL = f"""
+WITH f AS ({TRIP_FACTS_SQL}),
+g AS (
+  SELECT strftime(pickup_datetime, '%Y-%m') AS pickup_month, PickUp_Borough AS pickup_borough,
+         DropOff_Borough AS dropoff_borough, CAST(hour(pickup_datetime) AS INTEGER) AS hour_of_day,
+         shared_request_flag,
+         coalesce(base_passenger_fare, 0) + coalesce(tolls, 0) + coalesce(black_car_fund, 0) + coalesce(sales_tax, 0)
+         + coalesce(congestion_surcharge, 0) + coalesce(airport_fee, 0) + coalesce(tips, 0) AS rev,
+         trip_miles, base_passenger_fare
+  FROM f
+)
+SELECT CASE GROUPING({_DIMENSION_LIST}) {_FIGURE_CASES} END AS figure, {_DIMENSION_LIST},
+       count(*) AS trips, CAST(sum(rev) AS DOUBLE) AS revenue,
+       CAST(sum(trip_miles) AS DOUBLE) / count(trip_miles) AS avg_miles,
+       CAST(sum(base_passenger_fare) AS DOUBLE) / count(base_passenger_fare) AS avg_fare
+FROM g GROUP BY GROUPING SETS ({_FIGURE_SETS})
+"""

@@ -60,3 +60,10 @@ def test_dashboard_totals_agree_across_figures(spark, small_dir):
     per_figure = {r.figure: r.t for r in charts.groupBy("figure").agg(F.sum("trips").alias("t")).collect()}
     assert set(per_figure) == {f for f, _ in insights.DASHBOARD_FIGURES}
     assert all(v == total for v in per_figure.values())
+
+
+def test_dashboard_matches_sql(spark, small_dir, odd_dir):
+    from tests.compare import assert_same, duck
+
+    for d in (small_dir, odd_dir):
+        assert_same(insights.dashboard_charts(spark, d), duck(d), insights.DASHBOARD_CHARTS_SQL)
