@@ -158,6 +158,11 @@ DASHBOARD_FIGURES = [
 _DIMENSIONS = ["pickup_month", "pickup_borough", "dropoff_borough", "hour_of_day", "shared_request_flag"]
 
 
+def _figure_gid(cols: list[str]) -> int:
+    """The grouping id of a figure: one bit per dimension it does not group by, first dimension highest."""
+    return sum(1 << (len(_DIMENSIONS) - 1 - i) for i, d in enumerate(_DIMENSIONS) if d not in cols)
+
+
 def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures behind the trip dashboard, all from one grouping-sets pass over the facts.
 
@@ -184,15 +189,11 @@ def dashboard_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     name = None
     for figure, cols in DASHBOARD_FIGURES:
-        gid = sum(1 << (len(_DIMENSIONS) - 1 - i) for i, d in enumerate(_DIMENSIONS) if d not in cols)
+        gid = _figure_gid(cols)
         name = F.when(F.col("_gid") == gid, F.lit(figure)) if name is None else name.when(F.col("_gid") == gid, F.lit(figure))
     return grouped.select(name.alias("figure"), *_DIMENSIONS, "trips", "revenue", "avg_miles", "avg_fare")
 
 
-def _figure_gid(cols: list[str]) -> int:
-    return sum(1 << (len(_DIMENSIONS) - 1 - i) for i, d in enumerate(_DIMENSIONS) if d not in cols)
-
-
 _FIGURE_CASES = " ".join(f"WHEN {_figure_gid(cols)} THEN '{name}'" for name, cols in DASHBOARD_FIGURES)
 _FIGURE_SETS = ", ".join("(" + ", ".join(cols) + ")" for _, cols in DASHBOARD_FIGURES)
 _DIMENSION_LIST = ", ".join(_DIMENSIONS)
