@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +27,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     chosen = known.where("label = 0").limit(per_class).union(known.where("label = 1").limit(per_class))
     text = F.coalesce("text", F.lit("")).alias("text")
     return docs.join(F.broadcast(chosen), "doc_id").select(text, "label")
+
+
+def ascend(gradient, start: np.ndarray, steps: int, rate: float) -> np.ndarray:
+    """Gradient ascent with steps scaled by running moments."""
+    x, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
+    for k in range(1, steps + 1):
+        g = gradient(x)
+        mean, square = 0.9 * mean + 0.1 * g, 0.99 * square + 0.01 * g * g
+        x += rate * (mean / (1 - 0.9**k)) / (np.sqrt(square / (1 - 0.99**k)) + 1e-8)
+    return x

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from cabflow.llm.labels import held_out, labelled_sample
+from cabflow.llm.labels import ascend, held_out, labelled_sample
 from cabflow.llm.text import documents, free_name, whole
 from cabflow.llm.words import text_blocks, words_of
 
@@ -152,16 +152,6 @@ class QualityModel:
         return 1 / (1 + np.exp(-(self.slope * good_share(good, size, per_text) + self.shift)))
 
 
-def _ascend(gradient, start: np.ndarray, steps: int, rate: float) -> np.ndarray:
-    """Gradient ascent with steps scaled by running moments."""
-    x, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
-    for k in range(1, steps + 1):
-        g = gradient(x)
-        mean, square = 0.9 * mean + 0.1 * g, 0.99 * square + 0.01 * g * g
-        x += rate * (mean / (1 - 0.9**k)) / (np.sqrt(square / (1 - 0.99**k)) + 1e-8)
-    return x
-
-
 def fit_lines(features, size, per_text, label: np.ndarray, prior: float) -> QualityModel:
     """Fit on documents that are labelled as a whole.
 
@@ -182,7 +172,7 @@ def fit_lines(features, size, per_text, label: np.ndarray, prior: float) -> Qual
             good, pairs = marginals(features @ x[:n], per_text, x[n:].reshape(2, 2))
             return np.concatenate([features.T @ (truth - good), (seen - pairs).ravel()]) / len(truth) - 1e-4 * x
 
-        x = _ascend(gradient, x, steps, 0.15)
+        x = ascend(gradient, x, steps, 0.15)
         good, _ = marginals(features @ x[:n], per_text, x[n:].reshape(2, 2))
         worst = np.minimum.reduceat(good, firsts)
         truth = np.where(_spread(label, per_text) == 1, 1.0, (good > 0.5) & (good > _spread(worst, per_text)))
@@ -193,7 +183,7 @@ def fit_lines(features, size, per_text, label: np.ndarray, prior: float) -> Qual
     def calibrate(x):
         return columns.T @ (weight * (label - 1 / (1 + np.exp(-columns @ x)))) / len(label) - 1e-4 * x
 
-    slope, shift = _ascend(calibrate, np.zeros(2), 1500, 0.05)
+    slope, shift = ascend(calibrate, np.zeros(2), 1500, 0.05)
     return QualityModel(x[:n], x[n:].reshape(2, 2), float(slope), float(shift), prior)
 
 
