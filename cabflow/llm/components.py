@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cabflow.session import fresh_dir
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    path = fresh_dir(df.sparkSession, "components")
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, which ends its lineage."""
+    path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -40,14 +41,15 @@ def components(edges: DataFrame) -> DataFrame:
     null end are left out. Every step is stored in the shared folder, so a lost executor costs one step at most.
     """
     a, b = edges.columns
-    edges = _stored(
+    edges = stored(
         edges.where(F.col(a) != F.col(b))
         .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low"))
-        .distinct()
+        .distinct(),
+        "components",
     )
     state = None
     while True:
-        edges = _stored(_star(_star(edges, larger=True), larger=False))
+        edges = stored(_star(_star(edges, larger=True), larger=False), "components")
         found = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "low"))).first()
         if found == state:
             break

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm.components import components
+from cabflow.llm.cells import cell_pairs, each_cell, in_blocks, links_of
+from cabflow.llm.components import components, stored
 from cabflow.llm.text import documents, whole
 from cabflow.llm.words import mixed, text_blocks, words_of
-from cabflow.session import fresh_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -150,11 +150,7 @@ def _links(similarity: float):
     def cell(rows: pd.DataFrame) -> pd.DataFrame | None:
         """Links of one bucket, or of two blocks of it: copies linked to each text, and a text its links lead to."""
         key, low, high = rows.bucket.iat[0], rows.low.iat[0], rows.high.iat[0]
-        block = rows.block.to_numpy()
-        if low == high:
-            i, j = np.triu_indices(len(rows), 1)
-        else:
-            i, j = (x.ravel() for x in np.meshgrid(np.flatnonzero(block == low), np.flatnonzero(block == high)))
+        i, j = cell_pairs(rows.block.to_numpy(), low, high)
         hashes = np.frombuffer(b"".join(rows.hashes), dtype=np.uint32).reshape(len(rows), -1)
         sets = [np.frombuffer(s, dtype=np.uint64) for s in rows.shingles]
         i, j = similar_pairs(i, j, hashes, sets, similarity, least)
@@ -164,54 +160,9 @@ def _links(similarity: float):
         buckets = np.stack(rows.buckets.to_numpy())
         both = (buckets[i] == buckets[j]) & (buckets[i] != 0)
         i, j = (x[np.where(both, buckets[i], np.iinfo(np.int64).max).min(axis=1) == key] for x in (i, j))
-        if not len(i):
-            return None
-        copies, ids = rows.copies.to_numpy(), rows.id.to_numpy()
-        links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
-        root = ids.copy()
-        while True:
-            before = root.copy()
-            least_of = np.minimum(root[i], root[j])
-            np.minimum.at(root, i, least_of)
-            np.minimum.at(root, j, least_of)
-            if (root == before).all():
-                break
-        linked = links > 0
-        return pd.DataFrame({"id": ids[linked], "links": links[linked].astype(np.int64), "root": root[linked]})
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in whole_groups(batches, ["bucket", "low", "high"]):
-            cuts = np.flatnonzero((rows[["bucket", "low", "high"]].diff() != 0).any(axis=1).to_numpy())
-            found = [f for a, b in zip(cuts, [*cuts[1:], len(rows)]) if b > a + 1 and (f := cell(rows.iloc[a:b])) is not None]
-            if found:
-                yield pd.concat(found)
-
-    return run
-
-
-def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Rows sorted by ``keys``, cut anew so that no group is spread over two frames."""
-    rest: list[pd.DataFrame] = []
-    for batch in batches:
-        if not len(batch):
-            continue
-        same = (batch[keys] == batch[keys].iloc[-1]).all(axis=1).to_numpy()
-        last = len(batch) - int(same[::-1].argmin()) if not same.all() else 0
-        if last:
-            yield pd.concat([*rest, batch.iloc[:last]], ignore_index=True)
-            rest = []
-        elif rest and not (rest[-1][keys].iloc[-1] == batch[keys].iloc[0]).all():
-            yield pd.concat(rest, ignore_index=True)
-            rest = []
-        rest.append(batch.iloc[last:])
-    if rest:
-        yield pd.concat(rest, ignore_index=True)
-
-
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+        return links_of(rows.id.to_numpy(), rows.copies.to_numpy(), i, j)
+
+    return each_cell(cell, ["bucket", "low", "high"])
 
 
 def near_duplicates(df: DataFrame, text_col: str = "text", id_col: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
@@ -223,9 +174,9 @@ def near_duplicates(df: DataFrame, text_col: str = "text", id_col: str = "doc_id
     id are taken as copies of each other's text only where the texts agree. An empty table gives an empty result.
     """
     texts = df.select(F.col(id_col).cast("bigint").alias("id"), whole(F.col(text_col)).alias("text"))
-    signed = _stored(texts.mapInArrow(_signatures, "id bigint, d1 bigint, d2 bigint, keys array<bigint>"), "near-signatures")
+    signed = stored(texts.mapInArrow(_signatures, "id bigint, d1 bigint, d2 bigint, keys array<bigint>"), "near-signatures")
     # Texts with the same shingles are one class; only classes are compared.
-    classes = _stored(
+    classes = stored(
         signed.groupBy("d1", "d2").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys")),
         "near-classes",
     )
@@ -235,9 +186,9 @@ def near_duplicates(df: DataFrame, text_col: str = "text", id_col: str = "doc_id
     )
     # Buckets of different bands with the same members are one bucket.
     same = ["n", "who", "one"]
-    shared = _stored(sizes.where("n > 1"), "near-buckets")
+    shared = stored(sizes.where("n > 1"), "near-buckets")
     buckets = shared.join(shared.groupBy(*same).agg(F.min("key").alias("bucket")), same).select("key", "n", "bucket")
-    placed = _stored(members.join(buckets, "key").select("first", "band", "n", "bucket"), "near-members")
+    placed = stored(members.join(buckets, "key").select("first", "band", "n", "bucket"), "near-members")
 
     place = F.map_from_entries(F.collect_list(F.struct("band", "bucket")))
     per_band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.coalesce(F.try_element_at("places", k), F.lit(0)))
@@ -247,14 +198,8 @@ def near_duplicates(df: DataFrame, text_col: str = "text", id_col: str = "doc_id
     sets = one_each.mapInArrow(_sets, "id bigint, hashes binary, shingles binary").dropDuplicates(["id"])
     held = sets.join(involved, F.col("id") == F.col("first")).drop("first")
 
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    cells = (
-        placed.select("first", "bucket", "n").distinct()
-        .withColumn("block", F.pmod(F.xxhash64("first"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("first", "bucket", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    )
-    found = _stored(
+    cells = in_blocks(placed.select("first", "bucket", "n").distinct(), "first", BLOCK)
+    found = stored(
         cells.join(held, F.col("first") == F.col("id"))
         .drop("first")
         .repartition("bucket", "low", "high")
