@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm.text import documents, lower_ascii, whole
+from cabflow.llm.text import documents, whole
 
 # Common short notices and the opening clauses of longer licence texts.
 NOTICES = {
@@ -22,8 +22,8 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
-# Words here are runs of characters other than ASCII punctuation, blanks and controls.
-PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words here stand between ASCII punctuation, blanks and controls.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 SHINGLE_WORDS = 3
 # Windows of 6 shingles start at every third one. The shortest notice has 3 shingles, half of the window
 # that holds it, and shares one of 10 MinHash values with it in 999 of 1000 cases; a longer one nearly always.
@@ -46,7 +46,7 @@ def _upto(n: Column) -> Column:
 
 def shingles(text: Column) -> Column:
     """Hashes of all runs of three words, in order."""
-    words = F.regexp_extract_all(lower_ascii(whole(text)), F.lit(PLAIN_WORD), 0)
+    words = F.array_remove(F.split(F.lower(whole(text)), BETWEEN_WORDS), "")
     run = lambda w: lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(SHINGLE_WORDS)])
     return bound(words, lambda w: F.transform(_upto(F.size(w) - (SHINGLE_WORDS - 1)), run(w)))
 
