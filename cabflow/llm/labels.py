@@ -25,8 +25,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
         .orderBy(F.xxhash64("doc_id"))
     )
     chosen = known.where("label = 0").limit(per_class).union(known.where("label = 1").limit(per_class))
-    text = F.coalesce("text", F.lit("")).alias("text")
-    return docs.join(F.broadcast(chosen), "doc_id").select(text, "label")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return texts.join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
 def ascend(gradient, start: np.ndarray, steps: int, rate: float) -> np.ndarray:
