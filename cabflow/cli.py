@@ -82,15 +82,35 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "fare_model": models.fare_model,
     "trip_duration_model": models.trip_duration_model,
     "tip_propensity_model": models.tip_propensity_model,
+    "base_churn_monthly": marts.base_churn_monthly,
     "demand_forecast_zone_hour": insights.demand_forecast_zone_hour,
     "fare_anomaly_detection": insights.fare_anomaly_detection,
     "dashboard_charts": insights.dashboard_charts,
 }
 
 
-def run(spark: SparkSession, job: str, data_dir: str, out: str | None = None) -> int:
-    """Run one job; write its result to ``out`` when given. Returns the result's row count."""
-    result = JOBS[job](spark, data_dir)
+MONTH_LOADS = {
+    "load_hv_month_append": loads.load_month_append,
+    "load_hv_month_direct": loads.load_month_direct,
+    "load_hv_month_table": loads.load_month_table,
+}
+
+
+def run(
+    spark: SparkSession, job: str, data_dir: str, out: str | None = None, table: str | None = None, months: tuple[str, ...] = ()
+) -> int:
+    """Run one job; write its result to ``out`` when given. Returns the result's row count.
+
+    With ``table``, a monthly load takes the one month given into that lasting table, and the backfill the range of months.
+    """
+    if table is None:
+        result = JOBS[job](spark, data_dir)
+    elif job == "backfill_hv_months" and months:
+        result = loads.backfill(spark, data_dir, table, months[0], months[-1])
+    elif job in MONTH_LOADS and len(months) == 1:
+        result = MONTH_LOADS[job](spark, data_dir, months[0], table)
+    else:
+        raise ValueError(f"{job} does not take this table and these months")
     if out:
         result.write.mode("overwrite").parquet(out)
         return spark.read.parquet(out).count()
@@ -102,6 +122,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the Parquet tables")
     parser.add_argument("--out", help="write the job's result here as Parquet")
+    parser.add_argument("--table", help="lasting table that a monthly load or the backfill adds to")
+    parser.add_argument("--months", nargs="+", default=[], metavar="YYYY-MM", help="the month to load, or first and last month to backfill")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -110,7 +132,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in JOBS or not args.data_dir:
         parser.error("give a known job name and a data folder")
     spark = SparkSession.builder.appName(f"cabflow-{args.job}").getOrCreate()
-    rows = run(spark, args.job, args.data_dir, args.out)
+    rows = run(spark, args.job, args.data_dir, args.out, args.table, tuple(args.months))
     print(f"{args.job}: {rows} rows")
     return 0
 

@@ -15,6 +15,12 @@ def partition_date(ts: Column | str) -> Column:
     return F.to_date(_col(ts))
 
 
+def clock_hour(ts: Column | str) -> Column:
+    """Start of the hour on the wall clock, in any session time zone and across clock changes."""
+    c = _col(ts)
+    return c.cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(c), F.extract(F.lit("SECOND"), c))
+
+
 def pickup_month(ts: Column | str) -> Column:
     """'YYYY-MM' of a wall-clock timestamp."""
     return F.date_format(_col(ts), "yyyy-MM")

@@ -11,7 +11,7 @@ from cabflow.schemas import EXACT
 NULL_MARKER = "_cabflow_null_"
 
 # An integer text: ASCII digits, optionally surrounded by spaces.
-_INTEGER_TEXT = r"^ *[0-9]+ *$"
+_INTEGER_TEXT = r"\A *[0-9]+ *\z"
 
 
 def _col(c: Column | str) -> Column:

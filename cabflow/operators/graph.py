@@ -30,10 +30,11 @@ def flow_rank(
 
     ``edges`` has (src, dst, w); ``nodes`` has (id) and must contain every
     endpoint. Dangling nodes have no outgoing weight. Iterates until the
-    largest relative change of a step is below ``tol``; the remaining error is
+    largest relative change of a step is below ``tol`` and raises if that takes more than ``max_iter`` steps; the remaining error is
     then below tol * d / (1 - d). Returns (id, rank) with ranks summing to 1.
     """
     shared_root(edges.sparkSession)
+    edges = edges.checkpoint()
     n = nodes.count()
     out = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     transitions = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")).checkpoint()
@@ -73,4 +74,6 @@ def flow_rank(
         ranks = ranks.drop("_prev")
         if stats.delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {stats.delta:.2g} after {max_iter} steps")
     return ranks.select("id", "rank")

@@ -7,6 +7,8 @@ small dates, so one hot day never lands in a single task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,10 +38,16 @@ def with_partition_date(df: DataFrame, ts_col: str, name: str = "pickup_date") -
     return df.withColumn(name, partition_date(ts_col))
 
 
-def append_partitioned(df: DataFrame, path: str, ts_col: str, partition_col: str = "pickup_date") -> None:
-    """Append rows partitioned by the date of ``ts_col``; a rerun appends them again."""
-    out = with_partition_date(df, ts_col, partition_col)
-    _rebalanced(out, [partition_col]).write.mode("append").partitionBy(partition_col).parquet(path)
+def append_partitioned(
+    df: DataFrame, path: str, ts_col: str, partition_col: str = "pickup_date", load_id: str | None = None
+) -> None:
+    """Append rows partitioned by the date of ``ts_col`` and, below it, by load.
+
+    Without ``load_id`` every call is a load of its own, so a rerun appends the rows again. With one, writing the same load
+    again replaces its rows. Batch jobs and streams can thus share a table.
+    """
+    out = with_partition_date(df, ts_col, partition_col).withColumn("load_id", F.lit(load_id or uuid.uuid4().hex))
+    overwrite_partitions(out, path, [partition_col, "load_id"])
 
 
 def replace_partitioned(df: DataFrame, path: str, ts_col: str, partition_col: str = "pickup_date") -> None:

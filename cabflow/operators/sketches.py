@@ -32,5 +32,10 @@ def heavy_hitters(df: DataFrame, keys: list[str], min_share: float, total: int |
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; the same seed and input give the same rows."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each row of a file scan independently with probability ``fraction``.
+
+    A hash of the seed, the file's name and the row's place in it decides, so the same seed and
+    files give the same rows, however they are split over tasks.
+    """
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index")), F.lit(1 << 40))
+    return df.where(draw < F.lit(int(fraction * (1 << 40))))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions import exact_total, pickup_month
-from cabflow.operators.joins import is_small
 from cabflow.plans.loads import newest_month
 from cabflow.plans.marts import staged
 from cabflow.plans.staging import TRIP_FACTS_SQL, trip_facts_view
@@ -32,8 +31,8 @@ def forecast_zone_hour(trips: DataFrame, last_month: str, window_months: int = F
     ``trips`` has pickup_location_id and pickup_datetime. The expectation for
     a (zone, weekday, hour) slot is its trips in the last ``window_months``
     months divided by the number of calendar dates of that weekday in the
-    window, scaled by the zone's growth from the window's mean month to its
-    last month. Hours without trips count as zero.
+    window, so a single quiet month does not silence a zone. Hours without trips
+    count as zero.
     """
     end = F.add_months(_month_start(last_month), 1)
     start = F.add_months(end, -window_months)
@@ -52,20 +51,8 @@ def forecast_zone_hour(trips: DataFrame, last_month: str, window_months: int = F
     window_days = days.groupBy((F.weekday("d") + 1).alias("day_of_week")).agg(F.count(F.lit(1)).alias("_days"))
     target = spark.range(1).select(F.explode(F.sequence(end, F.date_sub(F.add_months(end, 1), 1))).alias("d"))
     target_days = target.groupBy((F.weekday("d") + 1).alias("day_of_week")).agg(F.count(F.lit(1)).alias("_target_days"))
-    growth = (
-        recent.groupBy("pickup_location_id")
-        .agg(
-            F.count(F.lit(1)).alias("_window"),
-            F.count_if(F.to_date("pickup_datetime") >= F.add_months(end, -1)).alias("_last"),
-        )
-        .select("pickup_location_id", (F.col("_last") * window_months / F.col("_window")).alias("_growth"))
-    )
-    per_slot = (
-        slots.join(F.broadcast(window_days), "day_of_week")
-        .join(F.broadcast(target_days), "day_of_week")
-        .join(growth, "pickup_location_id")
-    )
-    expected = F.col("_trips") / F.col("_days") * F.col("_growth")
+    per_slot = slots.join(F.broadcast(window_days), "day_of_week").join(F.broadcast(target_days), "day_of_week")
+    expected = F.col("_trips") / F.col("_days")
     return per_slot.select(
         "pickup_location_id",
         F.date_format(end, "yyyy-MM").alias("forecast_month"),
@@ -85,17 +72,19 @@ def demand_forecast_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- fare anomalies
 
 ANOMALY_THRESHOLD = 4.0
-MIN_ROUTE_TRIPS = 20
+# How many trips weigh as much as a route's own: its centre and spread lean on all trips by that much.
+PRIOR_TRIPS = 20
 
 
-def score_fare_anomalies(trips: DataFrame, threshold: float = ANOMALY_THRESHOLD, min_route_trips: int = MIN_ROUTE_TRIPS) -> DataFrame:
+def score_fare_anomalies(trips: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Trips whose fare is unusual for their distance, duration and route.
 
     ``trips`` has pickup_datetime, pickup_location_id, dropoff_location_id,
     miles, seconds and fare. A least-squares fare model on miles and minutes
     (normal equations, one distributed aggregation) gives the expected fare;
-    residuals are standardised by their route's mean and spread, or by the
-    global ones for routes with fewer than ``min_route_trips`` trips. Trips
+    residuals are measured from their route's median in units of its quartile
+    distance, which the anomalies themselves hardly move. Both lean towards those of all trips, the
+    more so the fewer trips a route has. Trips
     with |score| >= ``threshold`` are returned, highest first per route.
     """
     data = trips.withColumn("minutes", F.col("seconds") / 60.0)
@@ -104,18 +93,17 @@ def score_fare_anomalies(trips: DataFrame, threshold: float = ANOMALY_THRESHOLD,
     a, (b, c) = model.intercept, model.coefficients.toArray()
     expected = F.lit(a) + F.lit(b) * F.col("miles") + F.lit(c) * F.col("minutes")
     scored = data.withColumn("expected_fare", expected).withColumn("residual", F.col("fare") - F.col("expected_fare"))
-    overall = scored.agg(F.avg("residual").alias("m"), F.stddev_samp("residual").alias("s")).first()
+    quartiles = F.percentile_approx("residual", [0.25, 0.5, 0.75], 10_000)
+    low, middle, high = scored.agg(quartiles).first()[0] or (0.0, 0.0, 0.0)
     route = ["pickup_location_id", "dropoff_location_id"]
-    stats = scored.groupBy(*route).agg(
-        F.count(F.lit(1)).alias("_n"), F.avg("residual").alias("_m"), F.stddev_samp("residual").alias("_s")
-    )
-    side = F.broadcast(stats) if is_small(stats) else stats
-    cond = [scored[k].eqNullSafe(side[k]) for k in route]
-    joined = scored.join(side, cond, "left").drop(*[side[k] for k in route])
-    use_route = (F.col("_n") >= min_route_trips) & (F.col("_s") > 0)
-    mean = F.when(use_route, F.col("_m")).otherwise(F.lit(overall.m))
-    spread = F.when(use_route, F.col("_s")).otherwise(F.lit(overall.s))
-    out = joined.withColumn("anomaly_score", (F.col("residual") - mean) / spread)
+    stats = scored.groupBy(*route).agg(F.count(F.lit(1)).alias("_n"), quartiles.alias("_q"))
+    cond = [scored[k].eqNullSafe(stats[k]) for k in route]
+    joined = scored.join(stats, cond, "left").drop(*[stats[k] for k in route])
+    own = F.col("_n") / (F.col("_n") + PRIOR_TRIPS)
+    mean = own * F.col("_q")[1] + (1 - own) * F.lit(middle)
+    # The quartiles of a normal distribution lie 1.349 standard deviations apart.
+    spread = (own * (F.col("_q")[2] - F.col("_q")[0]) + (1 - own) * F.lit(high - low)) / 1.349
+    out = joined.withColumn("anomaly_score", F.try_divide(F.col("residual") - mean, spread))
     return out.where(F.abs("anomaly_score") >= threshold).select(
         "pickup_datetime",
         "pickup_location_id",

@@ -121,7 +121,7 @@ def backfill_hv_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_month(spark: SparkSession, data_dir: str, table: str, month: str) -> None:
     """Reload one month, replacing only the (source_month, pickup_date) partitions its batch writes."""
     rows = read_feed(spark, data_dir, "fhvhv")
-    batch = rows.where(file_month("source_file") == F.lit(month)).withColumn("source_month", F.lit(month)).drop("source_file")
+    batch = rows.where(F.col("source_file") == F.lit(f"{HV_PREFIX}{month}.parquet")).withColumn("source_month", F.lit(month)).drop("source_file")
     overwrite_partitions(with_partition_date(batch, "pickup_datetime"), table, ["source_month", "pickup_date"])
 
 

@@ -18,8 +18,9 @@ from cabflow.functions import (
     exact_total,
     hv_total_amount,
     partition_date,
-    pickup_month,
 )
+from cabflow.functions.calendar import file_month, pickup_month
+from cabflow.functions.cleaning import parse_base_number
 from cabflow.operators.joins import bounded_broadcast
 from cabflow.operators.ranking import nearest_rank_percentiles, top_n_per_group
 from cabflow.plans.staging import (
@@ -485,13 +486,15 @@ def monthly_zone_revenue_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_monthly_zone_revenue(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Write the revenue mart at ``path`` (replacing it) and fail if any monthly total is NULL."""
-    monthly_zone_revenue_frame(spark, data_dir).write.mode("overwrite").parquet(path)
-    mart = spark.read.parquet(path)
+    """Write the revenue mart at ``path``, replacing it only if no monthly total is NULL; otherwise fail."""
+    built = fresh_dir(spark, "monthly_zone_revenue_build")
+    monthly_zone_revenue_frame(spark, data_dir).write.parquet(built)
+    mart = spark.read.parquet(built)
     missing = mart.where(F.col("revenue_monthly_total_amount").isNull()).limit(1).count()
     if missing:
         raise ValueError("revenue mart has a NULL revenue_monthly_total_amount")
-    return mart
+    mart.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -869,3 +872,47 @@ SELECT z AS pickup_location_id, hr AS hour_of_day, count(*) AS trips, avg(wait_s
        min(wait_s) FILTER (WHERE rn * 100 >= n * 90) AS p90_wait_s
 FROM r GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- bases that come and go
+
+
+def base_churn(trips: DataFrame) -> DataFrame:
+    """Months in which a base starts or stops dispatching, from raw base codes, pickup times and file names.
+
+    The period runs over the months of the files; pickups outside it come from wrong clocks and
+    are ignored. The first month has none before it to compare with.
+    """
+    number = lambda month: F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int") - 1
+    label = lambda n: F.format_string("%04d-%02d", F.floor(n / 12).cast("int"), (n % 12 + 1).cast("int"))
+    begin, end = trips.agg(F.min(number(file_month("source_file"))), F.max(number(file_month("source_file")))).first()
+    active = (
+        trips.select(parse_base_number("dispatching_base_num").alias("dispatching_base_num"), number(pickup_month("pickup_datetime")).alias("n"))
+        .where(F.col("dispatching_base_num").isNotNull() & F.col("n").between(F.lit(begin), F.lit(end)))
+        .distinct()
+    )
+    base = Window.partitionBy("dispatching_base_num")
+    near = base.orderBy("n")
+    seen = active.withColumns(
+        {"before": F.lag("n").over(near), "after": F.lead("n").over(near), "first": F.min("n").over(base), "last": F.max("n").over(base)}
+    )
+    n = F.col("n")
+    started = F.when((F.coalesce("before", F.lit(-1)) < n - 1) & (n > begin), F.struct(n.alias("n"), F.lit("started").alias("change")))
+    stopped = F.when(
+        (F.col("after").isNull() | (F.col("after") > n + 1)) & (n < end), F.struct((n + 1).alias("n"), F.lit("stopped").alias("change"))
+    )
+    changes = seen.select("dispatching_base_num", "first", "last", F.explode(F.array_compact(F.array(started, stopped))).alias("c"))
+    return changes.select(
+        "dispatching_base_num",
+        label(F.col("c.n")).alias("month"),
+        F.col("c.change").alias("change"),
+        label(F.col("first")).alias("first_active_month"),
+        label(F.col("last")).alias("last_active_month"),
+    )
+
+
+def base_churn_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bases that start or stop dispatching high-volume trips, small bases included."""
+    columns = ["dispatching_base_num", "pickup_datetime", "source_file"]
+    small = spark.read.parquet(f"{data_dir}/small_base_trips.parquet").select(*columns)
+    return base_churn(read_feed(spark, data_dir, "fhvhv").select(*columns).unionByName(small))

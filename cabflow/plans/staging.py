@@ -236,11 +236,14 @@ def zone_dimension_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_trip_facts_at(spark: SparkSession, data_dir: str, root: str, limit: int | None = None) -> DataFrame:
-    """Build the dimension, then the facts, as tables under ``root`` (each replaced)."""
+    """Build the dimension, then the facts, as tables under ``root`` (each replaced).
+
+    A trial build with a ``limit`` is published under a name of its own.
+    """
     dim = write_zone_dimension(spark, data_dir, f"{root}/dimension_zones")
     raw = read_hv_raw(spark, data_dir)
     facts = trip_facts(stage_trips(raw if limit is not None else spread_if_narrow(raw), limit=limit), dim)
-    return materialize_table(facts, f"{root}/fact_trips", "fact_trips")
+    return materialize_table(facts, f"{root}/fact_trips", "fact_trips" if limit is None else "fact_trips_preview")
 
 
 def build_trip_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,22 +5,23 @@ The landing folder holds one sub-folder per monthly file
 shared storage, so a restarted query resumes from its offset log: every file
 is read in exactly one micro-batch.
 
-Sinks are exactly-once either through Spark's file sink (its commit log
-lists the files of every committed batch) or through ``foreachBatch`` writes
-that replace the partition of their own batch id, so replaying a batch after
-a failure rewrites the same rows instead of adding them again.
+Sinks are exactly-once: ``foreachBatch`` writes replace the partitions of
+their own batch id, so replaying a batch after a failure rewrites the same
+rows instead of adding them again.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabflow.functions.calendar import clock_hour
 from cabflow.operators.joins import is_small
-from cabflow.operators.sinks import with_partition_date
+from cabflow.operators.sinks import append_partitioned
 from cabflow.plans.checks import QUARANTINE_COLUMNS, validation_reasons
 from cabflow.schemas import HV_RAW_SCHEMA, with_file_column
 
@@ -49,19 +50,28 @@ def ingest_landed_files(
     """Append each landed file once to the all-months table, partitioned by pickup date.
 
     Runs until every file present has been processed; rerun it (same
-    checkpoint) to pick up later arrivals.
+    checkpoint) to pick up later arrivals. Batch loads may append to the same table.
     """
-    rows = with_partition_date(landed_file_stream(spark, landing, max_files_per_trigger), "pickup_datetime").drop("source_file")
     query = (
-        rows.writeStream.format("parquet")
+        landed_file_stream(spark, landing, max_files_per_trigger)
+        .writeStream.foreachBatch(append_writer(table, checkpoint))
         .option("checkpointLocation", checkpoint)
-        .partitionBy("pickup_date")
         .trigger(availableNow=True)
-        .start(table)
+        .start()
     )
     _run(query)
 
 
+def append_writer(table: str, checkpoint: str) -> Callable[[DataFrame, int], None]:
+    """Micro-batch writer: a load named after the checkpoint and the batch, so a replayed batch replaces itself."""
+    stream = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        append_partitioned(batch.drop("source_file"), table, "pickup_datetime", load_id=f"{stream}-{batch_id}")
+
+    return write_batch
+
+
 def hourly_zone_counts(
     spark: SparkSession,
     landing: str,
@@ -93,7 +103,7 @@ def hourly_delta_writer(out: str) -> Callable[[DataFrame, int], None]:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(
-            F.date_trunc("hour", "pickup_datetime").cast("timestamp_ntz").alias("hour_start"),
+            clock_hour("pickup_datetime").alias("hour_start"),
             F.col("PULocationID").alias("pickup_location_id"),
         ).agg(F.count(F.lit(1)).alias("trips"))
         (

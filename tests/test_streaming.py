@@ -51,7 +51,7 @@ def test_ingest_survives_a_stop_and_later_arrivals(spark, odd_dir, tmp_path):
     _land(rows, landing, files[len(files) // 2 :])
     ingest_landed_files(spark, landing, table, ckpt, 5)
     ingest_landed_files(spark, landing, table, ckpt, 5)
-    got = spark.read.parquet(table).drop("pickup_date")
+    got = spark.read.parquet(table).drop("pickup_date", "load_id")
     assert _same(got.select(*rows.drop("source_file").columns), rows.drop("source_file"))
 
 
