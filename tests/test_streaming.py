@@ -16,6 +16,7 @@ from cabflow.streaming import (
     read_validated,
     validate_stream,
 )
+from cabflow.streaming.ingest import append_writer
 
 
 def _land(rows, landing, files):
@@ -36,11 +37,10 @@ def test_ingest_survives_a_stop_and_later_arrivals(spark, odd_dir, tmp_path):
     landing, table, ckpt = str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "ckpt")
     _land(rows, landing, files[: len(files) // 2])
     # Start a continuous query, stop it after a couple of one-file batches.
-    stream = landed_file_stream(spark, landing, 1).withColumn("pickup_date", F.to_date("pickup_datetime")).drop("source_file")
     q = (
-        stream.writeStream.format("parquet")
+        landed_file_stream(spark, landing, 1)
+        .writeStream.foreachBatch(append_writer(table, ckpt))
         .option("checkpointLocation", ckpt)
-        .partitionBy("pickup_date")
         .trigger(processingTime="100 milliseconds")
         .start(table)
     )
