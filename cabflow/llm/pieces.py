@@ -25,6 +25,8 @@ SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 # Words remembered by a Python worker; beyond it the memory starts anew.
 REMEMBERED_WORDS = 400_000
+# Rows encoded or decoded at a time.
+BATCH_ROWS = 500
 UNKNOWN_TEXT = " ⁇ "
 
 
@@ -264,28 +266,45 @@ def piece_texts(vocabulary) -> tuple[list[bytes], list[bytes]]:
     return texts, [t[1:] if kind == NORMAL and t[:1] == b" " else t for t, (_, _, kind) in zip(texts, vocabulary)]
 
 
-def encode(df: DataFrame, model_path: str, text_col: str = "text", into: str = "ids") -> DataFrame:
+def _short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of few rows, as ids and texts of a batch are held side by side."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(start, BATCH_ROWS)
+
+
+def _encoded(texts: pa.Array, vocabulary) -> pa.ListArray:
+    memory = _memory(vocabulary)
+    packed = [b"".join(map(memory.__getitem__, split_words(text))) if text else b"" for text in texts.to_pylist()]
+    ends = np.cumsum([0] + [len(p) // 4 for p in packed], dtype=np.int64).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
+
+
+def _decoded(ids: pa.ListArray, texts: list[bytes], first: list[bytes]) -> pa.Array:
+    values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+    return pa.array([decode_ids(values[a:b].tolist(), texts, first) for a, b in zip(ends, ends[1:])], type=pa.string())
+
+
+def encode(df: DataFrame, model_path: str, text_col: str = "text", into: str = "ids", decoded: str | None = None) -> DataFrame:
     """``df`` with the ids of each whole text as an array of integers.
 
     The ids are those of the sentencepiece library without begin and end marks. A null or
     empty text has none. Rows stay as they are, repeated ones too; an existing column ``into`` is replaced.
+    With ``decoded``, a column of that name holds the text that the ids stand for, as ``decode`` gives it.
     """
     vocabulary = df.sparkSession.sparkContext.broadcast(read_vocabulary(model_path))
-    df = df.drop(into)
+    added = [StructField(into, ArrayType(IntegerType()))] + ([StructField(decoded, StringType())] if decoded else [])
+    df = df.drop(*[f.name for f in added])
     source = free_name(df, "_text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = _memory(vocabulary.value)
-        for batch in batches:
-            packed = []
-            for text in batch.column(batch.num_columns - 1).to_pylist():
-                packed.append(b"".join(map(memory.__getitem__, split_words(text))) if text else b"")
-            ends = np.cumsum([0] + [len(p) // 4 for p in packed], dtype=np.int64).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], names=[*batch.schema.names[:-1], into])
-            memory = _memory(vocabulary.value)
-
-    schema = StructType([*df.schema.fields, StructField(into, ArrayType(IntegerType()))])
+        texts, first = piece_texts(vocabulary.value)
+        for batch in _short(batches):
+            ids = _encoded(batch.column(batch.num_columns - 1), vocabulary.value)
+            columns = [*batch.columns[:-1], ids] + ([_decoded(ids, texts, first)] if decoded else [])
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-1], *[f.name for f in added]])
+
+    schema = StructType([*df.schema.fields, *added])
     return df.withColumn(source, whole(F.col(text_col))).mapInArrow(run, schema)
 
 
@@ -297,11 +316,8 @@ def decode(df: DataFrame, model_path: str, ids_col: str = "ids", into: str = "de
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, first = piece_texts(vocabulary.value)
-        for batch in batches:
-            ids = batch.column(batch.num_columns - 1)
-            values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
-            out = [decode_ids(values[a:b].tolist(), texts, first) for a, b in zip(ends, ends[1:])]
-            columns = [*batch.columns[:-1], pa.array(out, type=pa.string())]
+        for batch in _short(batches):
+            columns = [*batch.columns[:-1], _decoded(batch.column(batch.num_columns - 1), texts, first)]
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-1], into])
 
     schema = StructType([*df.schema.fields, StructField(into, StringType())])
@@ -316,8 +332,7 @@ def default_model() -> str:
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's ids and of the text decoded from them."""
     docs = documents(spark, data_dir).select("doc_id", "text")
-    encoded = encode(docs, default_model()).select("doc_id", "ids")
-    return decode(encoded, default_model()).select(
+    return encode(docs, default_model(), decoded="decoded").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -28,6 +28,14 @@ def test_ids_and_texts_are_those_of_the_library(odd_docs, odd_rows):
         assert r.decoded == library.decode(r.ids)
 
 
+def test_encoding_and_decoding_in_one_pass(odd_docs):
+    model = pieces.default_model()
+    both = pieces.encode(odd_docs, model, decoded="decoded")
+    apart = pieces.decode(pieces.encode(odd_docs, model), model)
+    assert both.columns == apart.columns
+    assert sorted(map(repr, both.collect())) == sorted(map(repr, apart.collect()))
+
+
 def test_random_strings_encode_like_the_library():
     vocabulary = pieces.read_vocabulary(pieces.default_model())
     library = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
@@ -147,6 +155,7 @@ def test_chain_marginals_sum_over_all_labelings():
 def test_empty_tables(no_docs):
     model = pieces.default_model()
     assert pieces.decode(pieces.encode(no_docs, model), model).count() == 0
+    assert pieces.encode(no_docs, model, decoded="decoded").count() == 0
     assert language_model.score_texts(no_docs, F.lit(True), F.lit(False)).count() == 0
     assert secrets.with_secrets(no_docs).count() == 0 and licenses.find_licenses(no_docs).count() == 0
     assert mixing.with_copies(no_docs.withColumn("size", F.lit(1).cast("bigint"))).count() == 0
