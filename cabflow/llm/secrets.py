@@ -12,9 +12,11 @@ import binascii
 import html
 import re
 import zlib
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from urllib.parse import unquote_to_bytes
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +35,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}(?:%[0-9A-Fa-f]{2})*|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#[xX]?[0-9A-Fa-f]{1,6};")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
+# Characters of the shortest secret: "token", a colon and six more.
+SHORTEST = 12
 # What compressed data may grow to. Only data made to exhaust memory goes beyond it, and is read up to there.
 MOST_UNPACKED = 64 << 20
 
@@ -52,6 +56,7 @@ def search(text: str) -> Iterator[tuple[int, int, int]]:
 
 
 Places = list[tuple[int, int]]
+Span = Callable[[int, int], tuple[int, int]]
 
 
 def unescaped(text: str) -> tuple[str, Places] | None:
@@ -92,11 +97,11 @@ def unpacked(data: bytes) -> bytes | None:
     return None
 
 
-def from_base64(found: str) -> tuple[str, bool] | None:
-    """Text behind a base64 string and whether it was compressed; None if there is no text."""
+def from_base64(found: str) -> tuple[bytes, bool] | None:
+    """Data behind a base64 string and whether it was compressed; None if there is none."""
     digits = found.rstrip("=").replace("-", "+").replace("_", "/")
     if len(digits) % 4 == 1:
-        return None
+        digits = digits[:-1]
     try:
         data = base64.b64decode(digits + "=" * (-len(digits) % 4))
     except binascii.Error:
@@ -104,12 +109,22 @@ def from_base64(found: str) -> tuple[str, bool] | None:
     packed = False
     while (inner := unpacked(data)) is not None:
         data, packed = inner, True
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    printable = text.translate({9: " ", 10: " ", 13: " "}).isprintable()
-    return (text, packed) if text and printable else None
+    return data, packed
+
+
+def readings(data: bytes) -> Iterator[tuple[str, int, int]]:
+    """Texts that ``data`` may stand for, with the bytes a character takes and the first byte read.
+
+    Secrets and encodings are ASCII, which Latin-1 shows in UTF-8 text and between any other bytes too.
+    Only UTF-16 hides it, with a NUL beside each ASCII character; all others are read as one that no secret holds.
+    """
+    yield data.decode("latin-1"), 1, 0
+    if data.count(0) >= SHORTEST:
+        raw = np.frombuffer(data, np.uint8)
+        blank = np.pad(raw == 0, 1, constant_values=True)
+        text = np.where(blank[:-2] | blank[2:], raw, 128).astype(np.uint8)
+        for first in (0, 1):
+            yield text[first::2].tobytes().decode("latin-1"), 2, first
 
 
 def find(text: str) -> list[tuple[int, int, int, int]]:
@@ -120,37 +135,33 @@ def find(text: str) -> list[tuple[int, int, int, int]]:
     """
     found: dict[tuple[int, int, int], int] = {}
     seen = {text}
-    # Each layer with its depth and the part of the text behind each character; None: the text itself.
-    work: list[tuple[str, int, Places | None]] = [(text, 0, None)]
+    # Each layer with its depth and what tells the part of the text behind a part of it.
+    work: deque[tuple[str, int, Span]] = deque([(text, 0, lambda a, b: (a, b))])
     while work:
-        layer, depth, places = work.pop(0)
+        layer, depth, span = work.popleft()
 
-        def span(a: int, b: int) -> tuple[int, int]:
-            return (a, b) if places is None else (places[a][0], places[b - 1][1])
-
-        def add(inner: str, parts: Places) -> None:
+        def add(inner: str, part: Span) -> None:
             if inner not in seen:
                 seen.add(inner)
-                work.append((inner, depth + 1, [span(a, b) for a, b in parts]))
+                work.append((inner, depth + 1, lambda a, b, span=span: span(*part(a, b))))
 
         for a, kind, b in search(layer):
             start, end = span(a, b)
             found.setdefault((start, kind, end), depth)
         if ("%" in layer or "\\" in layer or "&#" in layer) and (plain := unescaped(layer)):
-            add(*plain)
+            inner, places = plain
+            add(inner, lambda a, b, places=places: (places[a][0], places[b - 1][1]))
         for m in BASE64.finditer(layer):
             if (decoded := from_base64(m.group())) is None:
                 continue
-            inner, packed = decoded
-            if packed:
-                add(inner, [m.span()] * len(inner))  # nothing finer can be said of compressed data
-                continue
-            parts, at = [], 0
-            for c in inner:
-                size = len(c.encode())
-                parts.append((m.start() + at * 4 // 3, m.start() - (at + size) * 4 // -3))
-                at += size
-            add(inner, parts)
+            data, packed = decoded
+            for inner, size, first in readings(data):
+                if packed:
+                    add(inner, lambda a, b, m=m: m.span())  # nothing finer can be said of compressed data
+                else:
+                    add(inner, lambda a, b, at=m.start(), size=size, first=first: (
+                        at + (first + a * size) * 4 // 3, at - (first + (b - 1) * size + 1) * 4 // -3
+                    ))
     return sorted((a, kind, b, depth) for (a, kind, b), depth in found.items())
 
 

@@ -115,6 +115,16 @@ def test_encoded_secrets_are_found_where_they_stand():
         assert kind == 0 and layer > 0 and 9 <= start < end <= 9 + len(code)
 
 
+def test_secrets_beside_any_character_and_in_any_encoding():
+    plain = "token = zebra1zebra2"  # made up for the test
+    layers = [f"{c}x {plain} {c}".encode() for c in ("\u00a0", "\ufeff", "\u200b", "\u3000", "\x1b[31m", "\0")]
+    layers += [f"é😀 {plain} é".encode(code) for code in ("utf-16", "utf-16-le", "utf-16-be")] + [f"é {plain} é".encode("latin-1")]
+    for data in layers:
+        code = base64.b64encode(data).decode()
+        (start, kind, end, layer), = secrets.find(f"before {code} after")
+        assert (kind, layer) == (0, 1) and 7 < start < end < 7 + len(code)
+
+
 def test_notices_are_found_and_nothing_else(spark):
     rows = [(k, f"Some words before. {text} And after it.") for k, text in enumerate(licenses.NOTICES.values())]
     rows += [(50, "the license of the public park"), (51, None), (52, ""), (53, "MIT"), (54, "x " * 5000 + "released UNDER the mit-license!")]
