@@ -8,12 +8,14 @@ turns up. Places found in a decoded layer are mapped back to the text itself.
 from __future__ import annotations
 
 import base64
-import binascii
 import html
 import re
 import zlib
+from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import accumulate
 from urllib.parse import unquote_to_bytes
 
 import numpy as np
@@ -35,6 +37,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}(?:%[0-9A-Fa-f]{2})*|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#[xX]?[0-9A-Fa-f]{1,6};")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}={0,2}")
+# A further line of wrapped base64, perhaps indented or quoted. In source code the line end is an escape.
+NEXT_LINE = re.compile(r"""(?:\r?\n|\r|(?:\\r)?\\n)[\x20\t>]*([A-Za-z0-9+/_-]+={0,2})(?![^\s"'<\\,;)])""")
+# Characters of base64 that may also end a prefix, and how compressed data begins in base64.
+PREFIX_END = re.compile("[+/]")
+PACKED = re.compile("H4sI|KLUv/|e[AFJN]")
 # Characters of the shortest secret: "token", a colon and six more.
 SHORTEST = 12
 # What compressed data may grow to. Only data made to exhaust memory goes beyond it, and is read up to there.
@@ -97,19 +104,71 @@ def unpacked(data: bytes) -> bytes | None:
     return None
 
 
-def from_base64(found: str) -> tuple[bytes, bool] | None:
-    """Data behind a base64 string and whether it was compressed; None if there is none."""
-    digits = found.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(digits) % 4 == 1:
-        digits = digits[:-1]
-    try:
-        data = base64.b64decode(digits + "=" * (-len(digits) % 4))
-    except binascii.Error:
-        return None
-    packed = False
-    while (inner := unpacked(data)) is not None:
-        data, packed = inner, True
-    return data, packed
+class Run:
+    """A base64 string that stands on one line of a text or on several."""
+
+    def __init__(self, text: str, lines: Places):
+        self.lines = lines
+        self.digits = "".join(text[a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
+        self.firsts = [0, *accumulate(b - a for a, b in lines[:-1])]
+
+    def place(self, digit: int) -> int:
+        line = bisect_right(self.firsts, digit) - 1
+        return self.lines[line][0] + digit - self.firsts[line]
+
+    def decoded(self, first: int) -> bytes:
+        """Data from digit ``first`` on."""
+        digits = self.digits[first : len(self.digits) - ((len(self.digits) - first) % 4 == 1)]
+        return base64.b64decode(digits + "=" * (-len(digits) % 4))
+
+    def begins(self) -> set[int]:
+        """Digits at which data may begin. A path or a prefix can run into the string, and a word can stand on the line before."""
+        return {*self.firsts, *(m.end() for m in PREFIX_END.finditer(self.digits))}
+
+    def layers(self) -> Iterator[tuple[str, Span]]:
+        """Texts behind the string. One decoded from each of four digits shows all that is not compressed."""
+        begins = self.begins()
+        for begin in sorted({b % 4 for b in begins}):
+            for text, size, first in readings(self.decoded(begin)):
+                yield text, partial(self.behind, begin, size, first)
+        for begin in sorted(b for b in begins if PACKED.match(self.digits, b)):
+            data, packed = self.decoded(begin), False
+            while (inner := unpacked(data)) is not None:
+                data, packed = inner, True
+            if packed:  # nothing finer than the whole string can be said of compressed data
+                whole_string = self.place(begin), self.lines[-1][1]
+                for text, _, _ in readings(data):
+                    yield text, lambda a, b, found=whole_string: found
+
+    def behind(self, begin: int, size: int, first: int, a: int, b: int) -> tuple[int, int]:
+        """The part of the text behind characters ``a`` to ``b`` of a reading."""
+        start, end = first + a * size, first + (b - 1) * size + 1
+        return self.place(begin + start * 4 // 3), self.place(begin - end * 4 // -3 - 1) + 1
+
+
+def base64_runs(text: str) -> Iterator[Run]:
+    """Each base64 string by itself, and strings on consecutive lines also together.
+
+    Wrapped lines are equally long; only the last may be shorter, and the first of any length, as other text can stand before it.
+    """
+    joined = 0
+    for m in BASE64.finditer(text):
+        yield Run(text, [m.span()])
+        if m.start() < joined:
+            continue
+        lines, at, width = [m.span()], m.end(), 0
+        while text[at - 1] != "=" and (further := NEXT_LINE.match(text, at)):
+            start, end = further.span(1)
+            width = width or end - start
+            if end - start > width:
+                break
+            lines.append((start, end))
+            at = further.end()
+            if end - start < width:
+                break
+        if len(lines) > 1:
+            joined = lines[-1][0] if len(lines) == 2 else at
+            yield Run(text, lines)
 
 
 def readings(data: bytes) -> Iterator[tuple[str, int, int]]:
@@ -151,17 +210,9 @@ def find(text: str) -> list[tuple[int, int, int, int]]:
         if ("%" in layer or "\\" in layer or "&#" in layer) and (plain := unescaped(layer)):
             inner, places = plain
             add(inner, lambda a, b, places=places: (places[a][0], places[b - 1][1]))
-        for m in BASE64.finditer(layer):
-            if (decoded := from_base64(m.group())) is None:
-                continue
-            data, packed = decoded
-            for inner, size, first in readings(data):
-                if packed:
-                    add(inner, lambda a, b, m=m: m.span())  # nothing finer can be said of compressed data
-                else:
-                    add(inner, lambda a, b, at=m.start(), size=size, first=first: (
-                        at + (first + a * size) * 4 // 3, at - (first + (b - 1) * size + 1) * 4 // -3
-                    ))
+        for run in base64_runs(layer):
+            for inner, part in run.layers():
+                add(inner, part)
     return sorted((a, kind, b, depth) for (a, kind, b), depth in found.items())
 
 

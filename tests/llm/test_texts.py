@@ -125,6 +125,22 @@ def test_secrets_beside_any_character_and_in_any_encoding():
         assert (kind, layer) == (0, 1) and 7 < start < end < 7 + len(code)
 
 
+def test_secrets_in_wrapped_base64_and_behind_prefixes():
+    rng = random.Random(3)
+    filler = "".join(rng.choice("ghijkmnq \n") for _ in range(600))
+    plain = f"{filler} token = zebra1zebra2 {filler}"  # made up for the test
+    for data in (plain.encode(), gzip.compress(plain.encode())):
+        code = base64.b64encode(data).decode()
+        for width in (64, 75, 76):
+            for end in ("\n", "\r\n  ", "\\n"):
+                wrapped = end.join(code[k : k + width] for k in range(0, len(code), width))
+                for before in ("", "key: ", "Certificates\n"):
+                    text = f"{before}{wrapped}\nafter it"
+                    assert any(len(before) <= a < b <= len(before + wrapped) and k == 0 for a, k, b, _ in secrets.find(text)), text
+        for prefix in ("cfg_", "/files/v1/", "x-", "ab-cde_"):
+            assert [(k, d) for _, k, _, d in secrets.find(f"see {prefix}{code} there")] == [(0, 1)]
+
+
 def test_notices_are_found_and_nothing_else(spark):
     rows = [(k, f"Some words before. {text} And after it.") for k, text in enumerate(licenses.NOTICES.values())]
     rows += [(50, "the license of the public park"), (51, None), (52, ""), (53, "MIT"), (54, "x " * 5000 + "released UNDER the mit-license!")]
