@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import html
+import io
 import re
 import zlib
 from bisect import bisect_right
@@ -44,8 +45,12 @@ PREFIX_END = re.compile("[+/]")
 PACKED = re.compile("H4sI|KLUv/|e[AFJN]")
 # Characters of the shortest secret: "token", a colon and six more.
 SHORTEST = 12
-# What compressed data may grow to. Only data made to exhaust memory goes beyond it, and is read up to there.
-MOST_UNPACKED = 64 << 20
+# Compressed data is read in pieces of this size. Each is searched with the end of the one before: so many bytes, and all of
+# an encoded string that runs on. Only a single string longer than the last figure is searched in parts.
+PIECE, OVERLAP, LONGEST_STRING = 4 << 20, 64 << 10, 64 << 20
+STRING_BYTES = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=%\\\r\n"
+# Data compressed more often than this decompresses to itself.
+MOST_PACKINGS = 50
 
 
 def search(text: str) -> Iterator[tuple[int, int, int]]:
@@ -90,18 +95,99 @@ def unescaped(text: str) -> tuple[str, Places] | None:
     return "".join(parts), places + [(i, i + 1) for i in range(at, len(text))]
 
 
-def unpacked(data: bytes) -> bytes | None:
-    """Content of gzip, zlib or zstandard data; None for other data."""
-    try:
-        if data[:2] == b"\x1f\x8b":
-            return zlib.decompressobj(31).decompress(data, MOST_UNPACKED)
-        if data[:1] == b"\x78" and len(data) > 2 and (data[0] * 256 + data[1]) % 31 == 0:
-            return zlib.decompressobj().decompress(data, MOST_UNPACKED)
-        if data[:4] == b"\x28\xb5\x2f\xfd":
-            return zstandard.ZstdDecompressor().stream_reader(data).read(MOST_UNPACKED)
-    except (zlib.error, zstandard.ZstdError):
-        pass
-    return None
+class Inflated(io.RawIOBase):
+    """Content of gzip or zlib data, of all members, up to where it is damaged."""
+
+    def __init__(self, source: io.BufferedReader):
+        self.source, self.rest, self.member = source, b"", zlib.decompressobj(47)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, into: memoryview) -> int:
+        while True:
+            data = self.rest or self.source.read1(1 << 16)
+            if self.member.eof:
+                self.rest = data.lstrip(b"\0")  # members may be padded
+                if not data:
+                    return 0
+                if self.rest:
+                    self.member = zlib.decompressobj(47)
+                continue
+            try:
+                content = self.member.decompress(data, len(into))
+            except zlib.error:
+                return 0
+            self.rest = self.member.unused_data if self.member.eof else self.member.unconsumed_tail
+            if content or not data and not self.member.eof:
+                into[: len(content)] = content
+                return len(content)
+
+
+class Unframed(io.RawIOBase):
+    """Content of zstandard data, of all frames, up to where it is damaged."""
+
+    def __init__(self, source: io.BufferedReader):
+        self.content = zstandard.ZstdDecompressor().stream_reader(source, read_across_frames=True)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, into: memoryview) -> int:
+        try:
+            content = self.content.read1(len(into))
+        except zstandard.ZstdError:
+            return 0
+        into[: len(content)] = content
+        return len(content)
+
+
+def unpacked(source: io.RawIOBase) -> Iterator[bytes]:
+    """Content of compressed data in overlapping pieces, also if it was compressed several times; nothing for other data."""
+    content = io.BufferedReader(source)
+    for packings in range(MOST_PACKINGS):
+        start = content.peek(4)[:4]
+        if start == b"\x28\xb5\x2f\xfd":
+            content = io.BufferedReader(Unframed(content))
+        elif start[:2] == b"\x1f\x8b" or start[:1] == b"\x78" and int.from_bytes(start[:2]) % 31 == 0:
+            content = io.BufferedReader(Inflated(content))
+        elif packings:
+            break
+        else:
+            return
+    held = b""
+    while piece := content.read(PIECE):
+        held += piece
+        string = len(held.rstrip(STRING_BYTES))
+        if string <= OVERLAP and PIECE <= len(held) < LONGEST_STRING:
+            continue
+        yield held
+        string = string if len(held) - string < LONGEST_STRING else len(held)
+        held = held[max(0, min(string, len(held) - OVERLAP)) :]
+    if held:
+        yield held
+
+
+class Decoded(io.RawIOBase):
+    """Data behind base64 digits, decoded as far as it is read."""
+
+    def __init__(self, digits: str, at: int):
+        self.digits, self.at = digits, at
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, into: memoryview) -> int:
+        data = from_base64(self.digits[self.at : self.at + len(into) // 3 * 4])
+        self.at += len(into) // 3 * 4
+        into[: len(data)] = data
+        return len(data)
+
+
+def from_base64(digits: str) -> bytes:
+    """Data behind base64 digits; a last one that makes no byte is left out."""
+    digits = digits[: len(digits) - (len(digits) % 4 == 1)]
+    return base64.b64decode(digits + "=" * (-len(digits) % 4))
 
 
 class Run:
@@ -116,11 +202,6 @@ class Run:
         line = bisect_right(self.firsts, digit) - 1
         return self.lines[line][0] + digit - self.firsts[line]
 
-    def decoded(self, first: int) -> bytes:
-        """Data from digit ``first`` on."""
-        digits = self.digits[first : len(self.digits) - ((len(self.digits) - first) % 4 == 1)]
-        return base64.b64decode(digits + "=" * (-len(digits) % 4))
-
     def begins(self) -> set[int]:
         """Digits at which data may begin. A path or a prefix can run into the string, and a word can stand on the line before."""
         return {*self.firsts, *(m.end() for m in PREFIX_END.finditer(self.digits))}
@@ -129,16 +210,13 @@ class Run:
         """Texts behind the string. One decoded from each of four digits shows all that is not compressed."""
         begins = self.begins()
         for begin in sorted({b % 4 for b in begins}):
-            for text, size, first in readings(self.decoded(begin)):
+            for text, size, first in readings(from_base64(self.digits[begin:])):
                 yield text, partial(self.behind, begin, size, first)
-        for begin in sorted(b for b in begins if PACKED.match(self.digits, b)):
-            data, packed = self.decoded(begin), False
-            while (inner := unpacked(data)) is not None:
-                data, packed = inner, True
-            if packed:  # nothing finer than the whole string can be said of compressed data
-                whole_string = self.place(begin), self.lines[-1][1]
-                for text, _, _ in readings(data):
-                    yield text, lambda a, b, found=whole_string: found
+
+    def packed(self) -> Iterator[tuple[str, Iterator[bytes], tuple[int, int]]]:
+        """Compressed data in the string: its digits, its content and its place."""
+        for begin in sorted(b for b in self.begins() if PACKED.match(self.digits, b)):
+            yield self.digits[begin:], unpacked(Decoded(self.digits, begin)), (self.place(begin), self.lines[-1][1])
 
     def behind(self, begin: int, size: int, first: int, a: int, b: int) -> tuple[int, int]:
         """The part of the text behind characters ``a`` to ``b`` of a reading."""
@@ -189,31 +267,44 @@ def readings(data: bytes) -> Iterator[tuple[str, int, int]]:
 def find(text: str) -> list[tuple[int, int, int, int]]:
     """Start, kind, end and layer of all secrets, each place once, with the layer nearest to the text.
 
-    Places count characters of ``text``. A layer that has been seen before is not
-    read again, so encodings that contain themselves end too.
+    Places count characters of ``text``; for compressed data nothing finer can be said than where all of it stands.
+    A layer that has been seen before is not read again, so encodings that contain themselves end too.
     """
     found: dict[tuple[int, int, int], int] = {}
     seen = {text}
-    # Each layer with its depth and what tells the part of the text behind a part of it.
-    work: deque[tuple[str, int, Span]] = deque([(text, 0, lambda a, b: (a, b))])
+    # Each layer, or the pieces of a compressed one, with its depth, what tells the part of the text behind a part
+    # of it, and the compressed data around it. Each piece is done with before the next is read.
+    work: deque[tuple[str | Iterator[bytes], int, Span, tuple[int, ...]]] = deque([(text, 0, lambda a, b: (a, b), ())])
     while work:
-        layer, depth, span = work.popleft()
+        layer, depth, span, around = work.popleft()
+        if not isinstance(layer, str):
+            if piece := next(layer, None):
+                work.appendleft((layer, depth, span, around))
+                work.extendleft((inner, depth, span, around) for inner, _, _ in readings(piece))
+            continue
 
         def add(inner: str, part: Span) -> None:
-            if inner not in seen:
+            item = inner, depth + 1, lambda a, b, span=span: span(*part(a, b)), around
+            if around:
+                work.appendleft(item)
+            elif inner not in seen:
                 seen.add(inner)
-                work.append((inner, depth + 1, lambda a, b, span=span: span(*part(a, b))))
+                work.append(item)
 
         for a, kind, b in search(layer):
-            start, end = span(a, b)
-            found.setdefault((start, kind, end), depth)
+            place = *span(a, b), kind
+            found[place] = min(depth, found.get(place, depth))
         if ("%" in layer or "\\" in layer or "&#" in layer) and (plain := unescaped(layer)):
             inner, places = plain
             add(inner, lambda a, b, places=places: (places[a][0], places[b - 1][1]))
         for run in base64_runs(layer):
             for inner, part in run.layers():
                 add(inner, part)
-    return sorted((a, kind, b, depth) for (a, kind, b), depth in found.items())
+            for digits, pieces, (a, b) in run.packed():
+                if (key := hash(digits)) not in around:
+                    place = span(a, b)
+                    work.appendleft((pieces, depth + 1, lambda a, b, place=place: place, (*around, key)))
+    return sorted((a, kind, b, depth) for (a, b, kind), depth in found.items())
 
 
 SECRET = StructType(

@@ -8,12 +8,14 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 from urllib.parse import quote
 
 import numpy as np
 import pytest
 import sentencepiece
+import zstandard
 from pyspark.sql import functions as F
 
 from cabflow.llm import language_model, licenses, mixing, pieces, quality, secrets, toxicity
@@ -141,6 +143,19 @@ def test_secrets_in_wrapped_base64_and_behind_prefixes():
             assert [(k, d) for _, k, _, d in secrets.find(f"see {prefix}{code} there")] == [(0, 1)]
 
 
+def test_secrets_anywhere_in_long_compressed_data():
+    plain = b"token = zebra1zebra2"  # made up for the test
+    quiet = b"nothing here.\n" * (secrets.PIECE // 10)
+    zipped = base64.b64encode(gzip.compress(b"zz " * 99 + plain))
+    contents = [gzip.compress(b"first") + gzip.compress(plain), gzip.compress(quiet * 13 + plain), gzip.compress(gzip.compress(quiet + plain))]
+    contents += [gzip.compress(b"." * (secrets.PIECE - 5) + inner + b" " + quiet) for inner in (plain, zipped)]
+    contents += [zlib.compress(quiet + plain), zstandard.compress(b"first") + zstandard.compress(quiet + plain)]
+    contents += [gzip.compress(quiet + plain + random.Random(1).randbytes(1 << 20))[:-1000]]
+    for data in contents:
+        code = base64.b64encode(data).decode()
+        assert (4, 0, 4 + len(code)) in [f[:3] for f in secrets.find(f"see {code} there")]
+
+
 def test_notices_are_found_and_nothing_else(spark):
     rows = [(k, f"Some words before. {text} And after it.") for k, text in enumerate(licenses.NOTICES.values())]
     rows += [(50, "the license of the public park"), (51, None), (52, ""), (53, "MIT"), (54, "x " * 5000 + "released UNDER the mit-license!")]
