@@ -1,15 +1,17 @@
 """Toxic text by compression distance.
 
 Two zstandard dictionaries are trained, one on toxic and one on ordinary text. A window
-of one word that compresses better with the toxic dictionary speaks against its text. How
+of 15 bytes that compresses better with the toxic dictionary speaks against its text. How
 much a gain says was calibrated on labelled text, for each window length.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,12 @@ DICTIONARY_ENTRIES = 200
 # Evidence below this log ratio is taken as chance.
 LEAST_EVIDENCE = 1.5
 LENGTHS = GAINS = 16
+WINDOW = LENGTHS - 1
+# Where words begin inside a run between blanks: after punctuation, and at every character of three bytes
+# or more, as Chinese, Japanese, Thai and others are written without blanks.
+BEGINNING = re.compile(rb"(?<=[!-/:-@\[-`{-~])[0-9a-z\x80-\xFF]|[\xE0-\xFF]")
+# Longer runs are rarely met again and not remembered.
+LONGEST_REMEMBERED = 64
 # Ends every window and both dictionaries. zstandard looks for no match in a window's last bytes and
 # stores it raw unless matches pay for a header; this common end takes both effects out of the comparison.
 COMMON_END = bytes(range(1, 9)) + bytes(range(14, 30))
@@ -47,18 +55,31 @@ def train_dictionary(own: Counter, texts: int, other: Counter, other_texts: int,
     return b"".join(b" " + g for g in reversed(ranked)) + COMMON_END + bytes(8)
 
 
+def windows_of(run: bytes) -> Iterator[bytes]:
+    """Windows that together hold every byte of a run between blanks: one from each beginning of a word, and more along long words."""
+    for start, end in pairwise([0, *(m.start() for m in BEGINNING.finditer(run, 1)), len(run)]):
+        yield run[start : start + WINDOW]
+        while end - start > WINDOW:
+            start += WINDOW // 2
+            while start < end and run[start] & 0xC0 == 0x80:  # inside a character
+                start += 1
+            yield run[start : start + WINDOW]
+
+
 def beginnings(texts: Iterable[bytes]) -> Counter:
     """In how many texts a word begins so."""
     seen: Counter = Counter()
     for text in texts:
-        seen.update({w[:k] for w in text.split() for k in range(SHORTEST, LONGEST + 1) if len(w) >= k})
+        words = {w[:LONGEST] for run in set(text.split()) for w in windows_of(run)}
+        seen.update({w[:k] for w in words for k in range(SHORTEST, len(w) + 1)})
     return seen
 
 
 class Windows(dict):
-    """For each word its cell: the length of its window and the bytes saved by the toxic dictionary."""
+    """For each run between blanks the cells of its windows: their length and the bytes saved by the toxic dictionary."""
 
     def __init__(self, toxic: bytes, ordinary: bytes):
+        self.known: dict[bytes, int] = {}
         self.compressors = [self._compressor(ordinary), self._compressor(toxic)]
 
     @staticmethod
@@ -70,18 +91,28 @@ class Windows(dict):
         held = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         return zstandard.ZstdCompressor(dict_data=held, compression_params=settings)
 
-    def __missing__(self, word: bytes) -> int:
-        window = b" " + word[: LENGTHS - 1] + b" " + COMMON_END
-        ordinary, toxic = (len(c.compress(window)) for c in self.compressors)
-        cell = min(len(word), LENGTHS - 1) * GAINS + min(max(ordinary - toxic + 4, 0), GAINS - 1)
-        if len(self) < REMEMBERED_WINDOWS:
-            self[word] = cell
+    def __missing__(self, run: bytes) -> bytes:
+        cells = bytes(map(self.cell, windows_of(run)))
+        if len(self) < REMEMBERED_WINDOWS and len(run) <= LONGEST_REMEMBERED:
+            self[run] = cells
+        return cells
+
+    def cell(self, window: bytes) -> int:
+        if (cell := self.known.get(window)) is None:
+            ordinary, toxic = (len(c.compress(b" " + window + b" " + COMMON_END)) for c in self.compressors)
+            cell = len(window) * GAINS + min(max(ordinary - toxic + 4, 0), GAINS - 1)
+            if len(self.known) < REMEMBERED_WINDOWS:
+                self.known[window] = cell
         return cell
 
+    def clear(self) -> None:
+        super().clear()
+        self.known.clear()
+
     def cells(self, text: bytes) -> np.ndarray:
-        """How many windows of a text fall into each cell. A window longer than a dictionary entry
-        is judged by its beginning, so every word counts, however long."""
-        return np.bincount(np.fromiter(map(self.__getitem__, text.lower().split()), np.int64), minlength=LENGTHS * GAINS)
+        """How many windows of a text fall into each cell."""
+        found = b"".join(map(self.__getitem__, text.lower().split()))
+        return np.bincount(np.frombuffer(found, np.uint8), minlength=LENGTHS * GAINS)
 
 
 @dataclass
@@ -109,7 +140,7 @@ def _windows(model: ToxicityModel) -> Windows:
     if key not in _WINDOWS:
         _WINDOWS.clear()
         _WINDOWS[key] = Windows(*key)
-    if len(_WINDOWS[key]) >= REMEMBERED_WINDOWS:
+    if max(len(_WINDOWS[key]), len(_WINDOWS[key].known)) >= REMEMBERED_WINDOWS:
         _WINDOWS[key].clear()
     return _WINDOWS[key]
 

@@ -171,6 +171,18 @@ def test_classifiers_on_documents_they_have_not_seen(spark, data_root, job, labe
     assert sum(r.predicted == r[label] for r in unseen) / len(unseen) > 0.96
 
 
+def test_listed_words_are_met_wherever_they_stand():
+    end = toxicity.COMMON_END + bytes(8)
+    windows = toxicity.Windows(" idio 笨蛋".encode() + end, end)
+    most = lambda text: max(np.flatnonzero(windows.cells(text.encode())) % toxicity.GAINS)
+    for text in ("idiot", '"idiot"', "(idiot", "you-idiot", "this/that/idiot", "今天天气很好我们去公园你是笨蛋吗"):
+        assert most(text) > most("gentle people")
+    for run in ("a" * 100, "без" * 30, "今天天气很好" * 9, "what-is.this?!", "é", "\U0001f600" * 12):
+        held = "".join(w.decode("utf-8", "ignore") for w in toxicity.windows_of(run.encode()))
+        assert set(run) == set(held) and len(held) >= len(run)
+    assert windows.cells(b"").sum() == 0
+
+
 def test_without_labels_every_text_scores_alike(odd_docs, odd_rows, spark):
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     good = quality.with_quality(odd_docs, quality.fit_quality(odd_docs, labels)).collect()
