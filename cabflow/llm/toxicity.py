@@ -7,6 +7,7 @@ much a gain says was calibrated on labelled text, for each window length.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -29,9 +30,10 @@ SAMPLE_PER_CLASS = 3000
 REMEMBERED_WINDOWS = 400_000
 # Beginnings of words, in bytes, that dictionaries are made of.
 SHORTEST, LONGEST = 4, 7
-# A beginning must occur in this share of a class's texts, and this many times as often as in the other's.
-LEAST_SHARE, TOXIC_LIFT, ORDINARY_LIFT = 0.02, 6.0, 1.5
-DICTIONARY_ENTRIES = 200
+# A beginning must occur in so many texts of a class, and this many times as often as in the other's.
+LEAST_TEXTS, TOXIC_LIFT, ORDINARY_LIFT = 5, 6.0, 1.5
+# How likely chance alone may put any beginning at all into a dictionary.
+CHANCE = 0.05
 # Evidence below this log ratio is taken as chance.
 LEAST_EVIDENCE = 1.5
 LENGTHS = GAINS = 16
@@ -46,12 +48,27 @@ LONGEST_REMEMBERED = 64
 COMMON_END = bytes(range(1, 9)) + bytes(range(14, 30))
 
 
+def surprise(own: int, other: int, share: float) -> float:
+    """Negative log of a bound on the chance that ``own`` or more of all texts with a beginning are of a class with this share of texts."""
+    found = own / (own + other)
+    if found <= share:
+        return 0.0
+    rest = other * math.log((1 - found) / (1 - share)) if other else 0.0
+    return own * math.log(found / share) + rest
+
+
 def train_dictionary(own: Counter, texts: int, other: Counter, other_texts: int, lift: float) -> bytes:
-    """The beginnings of words that set a class apart, the most frequent last, where references to them are short."""
-    least = max(5, LEAST_SHARE * texts)
-    found = {g for g, n in own.items() if n >= least and n / texts > lift * (other[g] + 1) / other_texts}
+    """All beginnings of words that set a class apart, the most frequent last, where references to them are short.
+
+    How rare a beginning is does not matter, so words of a language with few texts are learned too.
+    """
+    least, share = math.log(max(1, len(own)) / CHANCE), texts / (texts + other_texts)
+    found = {
+        g for g, n in own.items()
+        if n >= LEAST_TEXTS and n / texts > lift * (other[g] + 1) / other_texts and surprise(n, other[g], share) > least
+    }
     shortest = [g for g in found if len(g) == SHORTEST or g[:-1] not in found]
-    ranked = sorted(shortest, key=lambda g: (-own[g], g))[:DICTIONARY_ENTRIES]
+    ranked = sorted(shortest, key=lambda g: (-own[g], g))
     return b"".join(b" " + g for g in reversed(ranked)) + COMMON_END + bytes(8)
 
 
@@ -67,10 +84,17 @@ def windows_of(run: bytes) -> Iterator[bytes]:
 
 
 def beginnings(texts: Iterable[bytes]) -> Counter:
-    """In how many texts a word begins so."""
+    """In how many texts a word begins so.
+
+    A word counts only where its neighbours differ from those in earlier texts: near copies of one text say no more than the text itself.
+    """
     seen: Counter = Counter()
+    places: set[int] = set()
     for text in texts:
-        words = {w[:LONGEST] for run in set(text.split()) for w in windows_of(run)}
+        runs = text.split()
+        here = {hash(place): place[1] for place in zip([b"", *runs], runs, [*runs[1:], b""])}
+        words = {w[:LONGEST] for run in {here[k] for k in here.keys() - places} for w in windows_of(run)}
+        places.update(here)
         seen.update({w[:k] for w in words for k in range(SHORTEST, len(w) + 1)})
     return seen
 
@@ -149,7 +173,7 @@ def fit_texts(texts: list[bytes], label: np.ndarray, prior: float) -> ToxicityMo
     """Train both dictionaries, then calibrate what gains say and how evidence adds up."""
     texts = [t.lower() for t in texts]
     sides = [{t for t, y in zip(texts, label) if y == side} for side in (0, 1)]
-    ordinary, toxic = beginnings(sides[0]), beginnings(sides[1])
+    ordinary, toxic = beginnings(sorted(sides[0])), beginnings(sorted(sides[1]))
     sizes = len(sides[0]), len(sides[1])
     model = ToxicityModel(
         train_dictionary(toxic, sizes[1], ordinary, sizes[0], TOXIC_LIFT),

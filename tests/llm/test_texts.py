@@ -183,6 +183,15 @@ def test_listed_words_are_met_wherever_they_stand():
     assert windows.cells(b"").sum() == 0
 
 
+def test_rare_words_that_set_a_class_apart_are_learned():
+    own = Counter({b"rare": 59, b"luck": 8, b"both": 900} | {b"w%03d" % k: 100 for k in range(300)})
+    held = toxicity.train_dictionary(own, 3000, Counter({b"both": 800}), 3000, toxicity.TOXIC_LIFT)
+    assert set(held[: held.index(toxicity.COMMON_END)].split()) == own.keys() - {b"luck", b"both"}
+    text = b"one text that was copied many times over"
+    copies = [text + b" with end %d" % k for k in range(50)]
+    assert toxicity.beginnings(copies)[b"copi"] == 1 and toxicity.beginnings([b"%d copied %d" % (k, k) for k in range(50)])[b"copi"] == 50
+
+
 def test_without_labels_every_text_scores_alike(odd_docs, odd_rows, spark):
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     good = quality.with_quality(odd_docs, quality.fit_quality(odd_docs, labels)).collect()
