@@ -22,6 +22,52 @@ NOTICES = {
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
+# Names of licences as they stand in a sentence, each found after every one of the usual beginnings.
+BEGINNINGS = ("Licensed under", "Released under", "Distributed under", "Available under", "Published under", "The terms of")
+NAMES = {
+    "AGPL": ("the GNU Affero General Public License", "the GNU AGPL"),
+    "Apache-2.0": ("the Apache License 2.0", "the Apache 2.0 license", "Apache License, Version 2.0"),
+    "BSD": ("the BSD License", "the BSD 2-Clause License", "the BSD 3-Clause License", "a BSD-style license"),
+    "CC-BY-4.0": ("CC BY 4.0",),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0",),
+    "CC0-1.0": ("CC0 1.0", "the CC0 license"),
+    "ISC": ("the ISC License",),
+    "LGPL": ("the GNU Lesser General Public License", "the GNU LGPL"),
+    "MIT": ("the MIT License", "the MIT licence", "an MIT license"),
+    "MPL-2.0": ("the Mozilla Public License 2.0", "the Mozilla Public License, version 2.0"),
+    "Unlicense": ("the Unlicense license",),
+}
+# Standard headers, and passages from the beginning of full licence texts. Those of one family differ in a word or two,
+# so each is cut closely around what tells it from the others.
+PASSAGES = {
+    "AGPL": ("of the GNU Affero General Public License as published", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    "Apache-2.0": (
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    ),
+    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International", "Creative Commons Attribution-Share Alike 4.0 International"),
+    "CC0-1.0": (
+        "Creative Commons CC0 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication",
+        "has waived all copyright and related or neighboring rights to",
+    ),
+    "GPL": ("of the GNU General Public License as published",),
+    "GPL-2.0": (
+        "GNU General Public License version 2", "GNU General Public License v2.0", "under the GNU GPL v2", "of the GNU GPL v2",
+        "licensed under the GPL v2", "released under the GPL v2", "distributed under the GPL v2",
+    ),
+    "GPL-3.0": (
+        "GNU General Public License version 3", "GNU General Public License v3.0", "under the GNU GPL v3", "of the GNU GPL v3",
+        "licensed under the GPL v3", "released under the GPL v3", "distributed under the GPL v3",
+    ),
+    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",),
+    "LGPL": (
+        "of the GNU Lesser General Public License as published", "of the GNU Library General Public License as published",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    ),
+    "MPL-2.0": ("Mozilla Public License Version 2.0 1. Definitions",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain",),
+}
+
 # Words here stand between ASCII punctuation, blanks and controls.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 SHINGLE_WORDS = 3
@@ -62,25 +108,31 @@ def window_bands(hashes: Column, stride: int) -> Column:
     )
 
 
-def notice_table(spark: SparkSession, notices: dict[str, str]) -> DataFrame:
+def usual_notices() -> list[tuple[str, str]]:
+    """Every licence with each of its wordings."""
+    named = [(k, f"{begin} {name}") for k, names in NAMES.items() for name in names for begin in BEGINNINGS]
+    return sorted({*NOTICES.items(), *named, *((k, text) for k, texts in PASSAGES.items() for text in texts)})
+
+
+def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFrame:
     """``license``, its shingles, and a row for each of its windows and bands."""
     if not notices or len(notices) > MOST_NOTICES:
         raise ValueError(f"between 1 and {MOST_NOTICES} notices are needed")
-    rows = F.array(*[F.struct(F.lit(k).alias("license"), F.lit(v).alias("notice")) for k, v in sorted(notices.items())])
+    rows = F.array(*[F.struct(F.lit(k).alias("license"), F.lit(v).alias("notice")) for k, v in notices])
     table = spark.range(1).select(F.inline(rows)).select("license", shingles(F.col("notice")).alias("own"))
     return table.select("license", "own", F.posexplode(window_bands(F.col("own"), 1)).alias("own_start", "bands")).select(
         "license", "own", "own_start", F.explode("bands").alias("band")
     )
 
 
-def find_licenses(df: DataFrame, notices: dict[str, str] = NOTICES, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+def find_licenses(df: DataFrame, notices: dict[str, str] | None = None, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """One row for each text and licence whose notice it holds: id, ``license``, ``contained``, ``first_shingle``.
 
     A notice is found where at least four fifths of its three-word shingles stand together; case and punctuation
     do not count. ``first_shingle`` tells where the first such place begins, in words from 0. Null, empty and very short texts hold no
-    notice. Rows that share an id are reported together. An empty table gives an empty result.
+    notice. Rows that share an id are reported together. Without ``notices`` the usual wordings of common licences are looked for. An empty table gives an empty result.
     """
-    index = notice_table(df.sparkSession, notices)
+    index = notice_table(df.sparkSession, usual_notices() if notices is None else sorted(notices.items()))
     bands = F.array(*[F.lit(r.band) for r in index.select("band").distinct().orderBy("band").collect()])
     texts = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     meets = bound(shingles(F.col("text")), lambda h: F.arrays_overlap(F.flatten(window_bands(h, STRIDE)), bands))

@@ -163,6 +163,22 @@ def test_notices_are_found_and_nothing_else(spark):
     assert found == {*enumerate(licenses.NOTICES), (54, "MIT")}
 
 
+def test_usual_wordings_of_licenses(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    texts = [
+        ("MIT", "The code is licensed under the MIT License."), ("MIT", "It is distributed under the terms of the MIT license (see LICENSE)."),
+        ("GPL", gnu.format("")), ("LGPL", gnu.format("Lesser ")), ("AGPL", gnu.format("Affero ")),
+        ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that"),
+        ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+        ("CC-BY-SA-4.0", "Text is available under the Creative Commons Attribution-ShareAlike 4.0 International License; more terms may apply."),
+        ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy it."),
+        ("Apache-2.0", "Available under the Apache License 2.0, like the rest."), ("BSD", "Released under the BSD 3-Clause License."),
+    ]
+    rows = [(k, f"Some words stand before it. {text} And some more after it.") for k, (_, text) in enumerate(texts)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(k, name) for k, (name, _) in enumerate(texts)]
+
+
 @pytest.mark.parametrize("job,label", [(quality.quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")])
 def test_classifiers_on_documents_they_have_not_seen(spark, data_root, job, label):
     folder = os.path.join(data_root, "sf0.1")
