@@ -11,6 +11,7 @@ import os
 import string
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from itertools import count
 
 import numpy as np
@@ -68,7 +69,10 @@ class WordIds(dict):
         return ids
 
 
-_WORDS: dict[str, WordIds] = {}
+@cache
+def remembered_words(path: str) -> WordIds:
+    """The words of a tokenizer that this worker has met, in all its tasks."""
+    return WordIds(path)
 
 
 def token_ids(text: str, words: WordIds) -> bytes:
@@ -94,7 +98,7 @@ def token_pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _WORDS.get(tokenizer) or _WORDS.setdefault(tokenizer, WordIds(tokenizer))
+        words = remembered_words(tokenizer)
         for batch in batches:
             of, piece, start, length, crc, ids = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
