@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from cabflow.functions import file_month, partition_date
 from cabflow.operators.joins import is_small
+from cabflow.operators.layout import BY_MONTH, require_layout, stored_months
 
 
 def month_table_path(root: str, prefix: str, month: str) -> str:
@@ -44,8 +45,9 @@ def append_partitioned(
     """Append rows partitioned by the date of ``ts_col`` and, below it, by load.
 
     Without ``load_id`` every call is a load of its own, so a rerun appends the rows again. With one, writing the same load
-    again replaces its rows. Batch jobs and streams can thus share a table.
+    again replaces its rows. Batch jobs and streams can thus share a table. A table partitioned otherwise is refused.
     """
+    require_layout(df.sparkSession, path, partition_col)
     out = with_partition_date(df, ts_col, partition_col).withColumn("load_id", F.lit(load_id or uuid.uuid4().hex))
     overwrite_partitions(out, path, [partition_col, "load_id"])
 
@@ -76,6 +78,30 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+def write_months(df: DataFrame, table: str, months: list[str]) -> None:
+    """Store the rows of whole file months; what the table held of these months before is gone afterwards.
+
+    ``df`` has ``source_month`` and ``pickup_date``; rows of other months are left out, and other months of the table keep
+    their files. New months are written together. A month that is stored already is replaced as a
+    whole, so that dates its file no longer has disappear too. A stop while a month is written leaves it incomplete
+    until it is written again.
+    """
+    require_layout(df.sparkSession, table, BY_MONTH[0])
+    known = stored_months(df.sparkSession, table)
+    new = [m for m in months if m not in known]
+    if new:
+        overwrite_partitions(df.where(F.col("source_month").isin(new)), table, BY_MONTH)
+    for month in sorted(known.intersection(months)):
+        rows = df.where(F.col("source_month") == month).drop("source_month")
+        (
+            _rebalanced(rows, BY_MONTH[1:])
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(*BY_MONTH[1:])
+            .parquet(f"{table.rstrip('/')}/source_month={month}")
+        )
+
+
 def materialize_table(df: DataFrame, path: str, name: str | None = None) -> DataFrame:
     """Rebuild an unpartitioned table at ``path`` and return it as stored.
 
@@ -146,6 +172,25 @@ def loaded_months(spark: SparkSession, marker_path: str) -> DataFrame:
     return spark.read.schema(LOADED_MONTHS_SCHEMA).parquet(marker_path)
 
 
+def files_by_month(rows: DataFrame, file_column: str = "source_file") -> dict[str, list[str]]:
+    """The monthly files that rows came in, by the month in their name; files without a month are left out."""
+    files: dict[str, list[str]] = {}
+    for r in rows.select(F.col(file_column).alias("name"), file_month(file_column).alias("month")).distinct().collect():
+        if r.month is not None:
+            files.setdefault(r.month, []).append(r.name)
+    return files
+
+
+def rows_of_months(rows: DataFrame, files: dict[str, list[str]], months: list[str], file_column: str = "source_file") -> DataFrame:
+    """Rows of the given months with ``source_month`` instead of the file's name, which limits the scan."""
+    names = [name for m in months for name in files.get(m, [])]
+    return rows.where(F.col(file_column).isin(names)).withColumn("source_month", file_month(file_column)).drop(file_column)
+
+
+def in_groups(months: list[str], size: int) -> list[list[str]]:
+    return [months[k : k + size] for k in range(0, len(months), size)]
+
+
 def backfill_months(
     spark: SparkSession,
     rows: DataFrame,
@@ -154,30 +199,21 @@ def backfill_months(
     end: str,
     ts_col: str = "pickup_datetime",
     file_column: str = "source_file",
+    months_at_once: int = 12,
 ) -> DataFrame:
     """Load every month from ``start`` to ``end`` (inclusive) not yet loaded into ``table``.
 
-    One job for all due months: rows are tagged with the month in their file
-    name and months with a completion marker are removed by an anti join. The
-    months to load are fixed first (one short string per month reaches the
-    driver); exactly those are written, partitioned by (source_month,
-    pickup_date) with dynamic overwrite, and then marked. A run that stopped
-    midway left no marker for its months, so the next run rewrites exactly
-    those partitions: no month is loaded twice or lost, and a month that lands
-    while the job runs waits for the next run. Returns the months this run
-    loaded.
+    The months to load are fixed first, from the file names and the completion markers. They
+    are written and then marked ``months_at_once`` at a time, so a stop costs one such group at most: the next run
+    writes its months anew. No month is loaded twice or lost, and a month that lands while the job runs waits for the next
+    run. A table partitioned otherwise is refused. Returns the months this run loaded.
     """
+    require_layout(spark, table, BY_MONTH[0])
     marker = f"{table.rstrip('/')}/_loaded_months"
-    tagged = rows.withColumn("source_month", file_month(file_column)).drop(file_column)
-    due = tagged.where((F.col("source_month") >= start) & (F.col("source_month") <= end))
-    done = loaded_months(spark, marker)
-    side = F.broadcast(done) if is_small(done) else done
-    todo = due.join(side, "source_month", "left_anti")
-    months = sorted(r.source_month for r in todo.select("source_month").distinct().collect())
-    loaded = spark.range(1).select(F.explode(F.array(*[F.lit(m) for m in months] or [F.lit(None).cast("string")])).alias("source_month"))
-    loaded = loaded.where(F.col("source_month").isNotNull())
-    if months:
-        batch = todo.where(F.col("source_month").isin(months))
-        overwrite_partitions(with_partition_date(batch, ts_col), table, ["source_month", "pickup_date"])
-        loaded.write.mode("append").parquet(marker)
-    return loaded
+    done = {r.source_month for r in loaded_months(spark, marker).collect()}
+    files = files_by_month(rows, file_column)
+    months = sorted(m for m in files if start <= m <= end and m not in done)
+    for group in in_groups(months, months_at_once):
+        write_months(with_partition_date(rows_of_months(rows, files, group, file_column), ts_col), table, group)
+        spark.createDataFrame([(m,) for m in group], LOADED_MONTHS_SCHEMA).write.mode("append").parquet(marker)
+    return spark.createDataFrame([(m,) for m in months], LOADED_MONTHS_SCHEMA)

@@ -149,7 +149,7 @@ _PREVIEW_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in STAGED_COLUMNS)
 PREVIEW_TRIP_FACTS_SQL = _trip_facts_sql(f"(SELECT * FROM staged ORDER BY {_PREVIEW_ORDER} LIMIT 100)")
 
 
-def stage_trips(raw: DataFrame, strict: bool = False, limit: int | None = None) -> DataFrame:
+def stage_trips(raw: DataFrame, strict: bool = False, limit: int | None = None, also: tuple[str, ...] = ()) -> DataFrame:
     """Clean raw high-volume trips into the 24-column staging set.
 
     Keeps rows with a dispatching base (an empty one passes); parses base
@@ -157,7 +157,7 @@ def stage_trips(raw: DataFrame, strict: bool = False, limit: int | None = None)
     decimals and derives ``TripID`` from the raw base and pickup time. One
     ``select`` reads every input column before any output name shadows it.
     ``strict`` makes an unparseable base fail the query; ``limit`` opts in to
-    a repeatable trial build of that many rows.
+    a repeatable trial build of that many rows; ``also`` names columns to pass through.
     """
     staged = raw.where(F.col("dispatching_base_num").isNotNull()).select(
         surrogate_key("dispatching_base_num", "pickup_datetime").alias("TripID"),
@@ -184,6 +184,7 @@ def stage_trips(raw: DataFrame, strict: bool = False, limit: int | None = None)
         default_airport_fee("airport_fee").alias("airport_fee"),
         exact("tips").alias("tips"),
         exact("driver_pay").alias("driver_pay"),
+        *also,
     )
     if limit is not None:
         # A total order over every column makes the trial build repeatable;
@@ -202,13 +203,13 @@ def zone_dimension(seed: DataFrame) -> DataFrame:
     )
 
 
-def trip_facts(staged: DataFrame, zones: DataFrame) -> DataFrame:
-    """Staged trips with pickup and drop-off borough and zone, joined on the id only."""
+def trip_facts(staged: DataFrame, zones: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Staged trips with pickup and drop-off borough and zone, joined on the id only; ``also`` names columns to pass through."""
     names = zone_names(zones)
     small = is_small(names)
     with_pickup = attach_zone(staged, names, "PickUp_LocationID", "PickUp_Borough", "PickUp_Zone", small)
     both = attach_zone(with_pickup, names, "DropOff_LocationID", "DropOff_Borough", "DropOff_Zone", small)
-    return both.select(*FACT_COLUMNS)
+    return both.select(*FACT_COLUMNS, *also)
 
 
 def read_hv_raw(spark: SparkSession, data_dir: str) -> DataFrame:
