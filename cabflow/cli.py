@@ -3,7 +3,8 @@
 Runs one job over the tables in DATA_DIR. Jobs that store tables write them
 under ``spark.checkpoint.dir``; with ``--out`` the job's result is also
 written there as Parquet (replacing that folder), otherwise its row count is
-printed. ``--list`` prints the job names.
+printed. With ``--table``, jobs that keep a lasting table or start from files
+of another form take it as their target. ``--list`` prints the job names.
 """
 
 from __future__ import annotations
@@ -14,7 +15,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.plans import checks, explore, insights, lake, loads, marts, models, network, staging
+from cabflow.plans import checks, explore, fleet, insights, intake, lake, loads, marts, models, network, staging, warehouse
+from cabflow.schemas import FHV_CONFORMED_SCHEMA
+from cabflow.sources import conform_schema, read_feed
+from cabflow.streaming import hourly_zone_counts, ingest_landed_files, read_hourly_zone_counts, read_validated, validate_stream
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stage_hv_trips": staging.stage_hv_trips,
@@ -83,6 +87,12 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "trip_duration_model": models.trip_duration_model,
     "tip_propensity_model": models.tip_propensity_model,
     "base_churn_monthly": marts.base_churn_monthly,
+    "fleet_in_use_daily": fleet.fleet_in_use_daily,
+    "trip_chain_gaps": fleet.trip_chain_gaps,
+    "poolable_trips_by_route": fleet.poolable_trips_by_route,
+    "landed_object_loads": lake.landed_object_loads,
+    "drop_dead_columns": intake.drop_dead_columns,
+    "refresh_trip_facts": warehouse.refresh_trip_facts,
     "demand_forecast_zone_hour": insights.demand_forecast_zone_hour,
     "fare_anomaly_detection": insights.fare_anomaly_detection,
     "dashboard_charts": insights.dashboard_charts,
@@ -96,19 +106,72 @@ MONTH_LOADS = {
 }
 
 
+def _ingest(spark: SparkSession, landing: str, table: str) -> DataFrame:
+    ingest_landed_files(spark, landing, table, f"{table}_progress")
+    return spark.read.parquet(table)
+
+
+def _count_hours(spark: SparkSession, landing: str, table: str) -> DataFrame:
+    hourly_zone_counts(spark, landing, table, f"{table}_progress")
+    return read_hourly_zone_counts(spark, table)
+
+
+def _validate(spark: SparkSession, landing: str, table: str, zones: str) -> DataFrame:
+    validate_stream(spark, landing, spark.read.parquet(zones), table, f"{table}_progress")
+    return read_validated(spark, table)[1]
+
+
+def _refresh_facts(spark: SparkSession, data_dir: str, table: str, months: tuple[str, ...]) -> DataFrame:
+    warehouse.refresh_facts(spark, data_dir, table, list(months))
+    return warehouse.read_facts(spark, table)
+
+
+# Jobs with a target of their own: source and ``--table``, and for some the option named.
+TABLE_JOBS: dict[str, tuple[Callable[..., DataFrame], str | None]] = {
+    "run_monthly": (
+        lambda spark, source, table, months: warehouse.run_monthly(spark, source, table, months=list(months) or None),
+        "months",
+    ),
+    "refresh_facts": (_refresh_facts, "months"),
+    "repair_months": (lambda spark, source, table: warehouse.repair_months(spark, read_feed(spark, source, "fhvhv"), table), None),
+    "load_zone_seed": (intake.load_zone_seed, None),
+    "ingest_landed_files": (_ingest, None),
+    "count_landed_hours": (_count_hours, None),
+    "validate_landed_rows": (_validate, "zones"),
+}
+
+# Jobs over files or tables that are no folder of trip tables.
+FILE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "conform_fhv_files": lambda spark, files: conform_schema(spark, files.split(","), FHV_CONFORMED_SCHEMA),
+    "union_month_tables": lambda spark, root: intake.read_month_tables(spark, root, loads.MONTH_TABLE_PREFIX),
+    "count_month_tables": lambda spark, root: intake.count_month_tables(spark, root, loads.MONTH_TABLE_PREFIX),
+}
+
+
 def run(
-    spark: SparkSession, job: str, data_dir: str, out: str | None = None, table: str | None = None, months: tuple[str, ...] = ()
+    spark: SparkSession,
+    job: str,
+    source: str,
+    out: str | None = None,
+    table: str | None = None,
+    months: tuple[str, ...] = (),
+    zones: str | None = None,
 ) -> int:
     """Run one job; write its result to ``out`` when given. Returns the result's row count.
 
     With ``table``, a monthly load takes the one month given into that lasting table, and the backfill the range of months.
     """
-    if table is None:
-        result = JOBS[job](spark, data_dir)
+    if job in TABLE_JOBS and table:
+        function, option = TABLE_JOBS[job]
+        result = function(spark, source, table.rstrip("/"), *([{"months": months, "zones": zones}[option]] if option else []))
+    elif job in FILE_JOBS:
+        result = FILE_JOBS[job](spark, source)
+    elif table is None and job in JOBS:
+        result = JOBS[job](spark, source)
     elif job == "backfill_hv_months" and months:
-        result = loads.backfill(spark, data_dir, table, months[0], months[-1])
+        result = loads.backfill(spark, source, table, months[0], months[-1])
     elif job in MONTH_LOADS and len(months) == 1:
-        result = MONTH_LOADS[job](spark, data_dir, months[0], table)
+        result = MONTH_LOADS[job](spark, source, months[0], table)
     else:
         raise ValueError(f"{job} does not take this table and these months")
     if out:
@@ -120,19 +183,22 @@ def run(
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cabflow", description="Run one cabflow job over a folder of trip tables.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
-    parser.add_argument("data_dir", nargs="?", help="folder holding the Parquet tables")
+    parser.add_argument("data_dir", nargs="?", help="folder holding the Parquet tables, or the files that the job starts from")
     parser.add_argument("--out", help="write the job's result here as Parquet")
-    parser.add_argument("--table", help="lasting table that a monthly load or the backfill adds to")
-    parser.add_argument("--months", nargs="+", default=[], metavar="YYYY-MM", help="the month to load, or first and last month to backfill")
+    parser.add_argument("--table", help="lasting table, or folder of tables, that the job keeps")
+    parser.add_argument("--months", nargs="+", default=[], metavar="YYYY-MM", help="months to load, or first and last month to backfill")
+    parser.add_argument("--run-date", metavar="YYYY-MM-DD", help="instead of months: the day of a scheduled run, which loads one month")
+    parser.add_argument("--zones", help="zone table that landed rows are validated against")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted({**JOBS, **TABLE_JOBS, **FILE_JOBS})))
         return 0
-    if args.job not in JOBS or not args.data_dir:
+    if args.job not in {**JOBS, **TABLE_JOBS, **FILE_JOBS} or not args.data_dir:
         parser.error("give a known job name and a data folder")
     spark = SparkSession.builder.appName(f"cabflow-{args.job}").getOrCreate()
-    rows = run(spark, args.job, args.data_dir, args.out, args.table, tuple(args.months))
+    months = (warehouse.month_of_run(args.run_date),) if args.run_date else tuple(args.months)
+    rows = run(spark, args.job, args.data_dir, args.out, args.table, months, args.zones)
     print(f"{args.job}: {rows} rows")
     return 0
 

@@ -30,7 +30,12 @@ def nearest_rank_percentiles(
     count then runs over those distinct values only. Also returns ``n`` (rows)
     and ``value_sum`` (exact sum of the values) per group.
     """
-    hist = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    return counted_percentiles(df.withColumn("_one", F.lit(1)), group, value, "_one", percents)
+
+
+def counted_percentiles(df: DataFrame, group: list[str], value: str, times: str, percents: dict[str, int]) -> DataFrame:
+    """As :func:`nearest_rank_percentiles`, with each row standing for as many values as the column ``times`` says."""
+    hist = df.groupBy(*group, value).agg(F.sum(times).alias("_n"))
     running = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*group)
     hist = hist.withColumn("_cum", F.sum("_n").over(running)).withColumn("_total", F.sum("_n").over(whole))

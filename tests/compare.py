@@ -18,6 +18,7 @@ TABLES = [
     "zone_lookup",
     "landed_files",
     "load_runs",
+    "feed_load_runs",
 ]
 
 

@@ -2,16 +2,50 @@
 
 from __future__ import annotations
 
+import pytest
+
 from cabflow import cli
 
 
 def test_every_job_name_is_listed(capsys):
     assert cli.main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
-    assert listed == sorted(cli.JOBS) and "build_trip_facts" in listed
+    assert listed == sorted(listed) and {*cli.JOBS, *cli.TABLE_JOBS, *cli.FILE_JOBS} == set(listed)
 
 
 def test_run_writes_the_result(spark, small_dir, tmp_path):
     out = str(tmp_path / "report")
     assert cli.run(spark, "hv_quality_report", small_dir, out) == 4
     assert spark.read.parquet(out).count() == 4
+
+
+def test_jobs_that_keep_tables(spark, small_dir, tmp_path):
+    table = str(tmp_path / "months")
+    assert cli.run(spark, "backfill_hv_months", small_dir, table=table, months=("2021-03", "2021-04")) > 0
+    assert cli.run(spark, "repair_months", small_dir, table=table) == 45
+    facts = cli.run(spark, "refresh_facts", small_dir, table=f"{tmp_path}/facts/", months=("2021-03",))
+    assert 0 < facts == cli.run(spark, "refresh_facts", small_dir, table=f"{tmp_path}/facts", months=("2021-03",))
+    with pytest.raises(ValueError):
+        cli.run(spark, "hv_quality_report", small_dir, table=table)
+
+
+def test_the_monthly_run_reads_files_from_the_lake(spark, small_dir, tmp_path):
+    data = str(tmp_path / "data")
+    for name in ("landed_files", "load_runs", "zone_lookup"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{data}/{name}.parquet")
+    month = spark.read.parquet(f"{small_dir}/hv_trips.parquet").where("source_file like '%2021-03%'").drop("source_file")
+    month.write.parquet(f"{data}/raw/2021/fhvhv_tripdata_2021-03.parquet")
+    out = str(tmp_path / "report")
+    assert cli.run(spark, "run_monthly", data, out, str(tmp_path / "warehouse"), ("2021-03",)) == 1
+    assert spark.read.parquet(out).first().loaded_rows == month.count()
+
+
+def test_month_tables_and_landed_files(spark, small_dir, tmp_path):
+    root = str(tmp_path / "tables")
+    rows = sum(cli.run(spark, "load_hv_month_table", small_dir, table=root, months=(m,)) for m in ("2021-03", "2021-04"))
+    assert cli.run(spark, "union_month_tables", root) == rows
+    landing = str(tmp_path / "landing")
+    spark.read.parquet(f"{small_dir}/hv_trips.parquet").where("source_file < 'fhvhv_tripdata_2019-04'").write.partitionBy("source_file").parquet(landing)
+    landed = spark.read.parquet(landing).count()
+    for _ in range(2):
+        assert cli.run(spark, "ingest_landed_files", landing, table=str(tmp_path / "all")) == landed

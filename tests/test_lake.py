@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from cabflow.plans import lake, marts
@@ -48,3 +50,25 @@ def test_target_month_example(spark):
 
 def test_growth_covers_every_month(spark, small_dir):
     assert marts.month_over_month_growth(spark, small_dir).count() == 4 * 45
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_loads_of_landed_objects_match_sql(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    assert_same(lake.landed_object_loads(spark, path), duck(path), lake.LANDED_OBJECT_LOADS_SQL)
+
+
+def test_a_run_loads_the_copy_that_landed_last_before_it(spark):
+    good, page = ("application/octet-stream", ["a:int64"]), ("text/html", None)
+    copies = [(1, "p", 10, page), (2, "p", 20, good), (3, "p", 20, good), (4, "p", 30, good), (5, "q", 5, good), (6, "r", 5, good)]
+    listing = spark.createDataFrame(
+        [(i, "fhv", p, at, *kind) for i, p, at, kind in copies],
+        "file_id bigint, feed string, object_path string, landed_at int, content_type string, column_types array<string>",
+    )
+    runs = spark.createDataFrame(
+        [(11, "p", 9), (12, "p", 10), (13, "p", 20), (14, "p", 20), (15, "q", 4), (16, "gone", 9)],
+        "run_id bigint, object_path string, start_date int",
+    )
+    found = {r.file_id: (r.loads, r.last_run_id, r.status) for r in lake.object_loads(listing, runs).collect()}
+    waiting, superseded = (0, None, "waiting"), (0, None, "superseded")
+    assert found == {1: (1, 12, "loaded"), 2: superseded, 3: (2, 14, "loaded"), 4: waiting, 5: waiting, 6: waiting}
