@@ -179,6 +179,44 @@ def test_usual_wordings_of_licenses(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(k, name) for k, (name, _) in enumerate(texts)]
 
 
+def test_one_license_of_a_family_is_reported(spark):
+    creative = "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
+    texts = [
+        ("CC-BY-4.0", creative.format("")), ("CC-BY-NC-4.0", creative.format("-NonCommercial")), ("CC-BY-ND-4.0", creative.format("-NoDerivatives")),
+        ("CC-BY-SA-4.0", creative.format("-ShareAlike")), ("CC-BY-NC-SA-4.0", creative.format("-NonCommercial-ShareAlike")),
+        ("CC-BY-NC-ND-4.0", creative.format("-NonCommercial-NoDerivatives")),
+        ("GPL-2.0", "The work is licensed under the GNU General Public License, version 2."),
+        ("GPL-3.0", "The work is licensed under the GNU General Public License, version 3."),
+        ("GPL", "This work is licensed under the GNU General Public License."),
+        ("MIT", "SPDX-License-Identifier: MIT"), ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"), ("GPL-2.0", "SPDX-License-Identifier: GPL-2.0-only"),
+        ("MIT", "including but not limited to the warranties of merchantability, fitness for a particular purpose and noninfringement."),
+    ]
+    rows = [(k, text) for k, (_, text) in enumerate(texts)]
+    rows += [(100 + k, f"Some words stand before it. {text} And some more after it.") for k, (_, text) in enumerate(texts)]
+    rows.append((99, f"{texts[1][1]}, but the code is under another one. {'And so on. ' * 9} {texts[0][1]}"))
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    want = [(k + at, name) for k, (name, _) in enumerate(texts) for at in (0, 100)] + [(99, "CC-BY-NC-4.0"), (99, "CC-BY-4.0")]
+    assert sorted((r.doc_id, r.license) for r in found) == sorted(want)
+
+
+def test_notices_are_those_that_plain_containment_finds(spark):
+    """Random runs of words from a small vocabulary, compared with looking at every place in every text."""
+    rng = random.Random(6)
+    word = lambda: rng.choice("red blue oak elm iron salt".split())
+    notices = {f"N{k}": " ".join(f"{word()}{k % 5}" for _ in range(rng.choice([6, 9, 14]))) for k in range(12)}
+    texts = []
+    for k in range(120):
+        own = rng.choice(list(notices.values())).split()
+        if k % 3 == 0:
+            own[rng.randrange(len(own))] = "other"
+        texts.append(" ".join([word() for _ in range(rng.randrange(20))] + own + [word() for _ in range(rng.randrange(20))]))
+    runs = lambda text: {tuple(text.split()[i : i + 3]) for i in range(len(text.split()) - 2)}
+    want = {(k, n) for k, t in enumerate(texts) for n, own in notices.items() if len(runs(own) & runs(t)) >= 0.8 * len(runs(own))}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {(r.doc_id, r.license) for r in licenses.find_licenses(table, notices).collect()}
+    assert found == want and len(want) > 80
+
+
 @pytest.mark.parametrize("job,label", [(quality.quality_scores, "quality"), (toxicity.toxicity_scores, "toxic")])
 def test_classifiers_on_documents_they_have_not_seen(spark, data_root, job, label):
     folder = os.path.join(data_root, "sf0.1")
