@@ -16,7 +16,7 @@ from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, chain, takewhile
 from urllib.parse import unquote_to_bytes
 
 import numpy as np
@@ -49,8 +49,8 @@ SHORTEST = 12
 # an encoded string that runs on. Only a single string longer than the last figure is searched in parts.
 PIECE, OVERLAP, LONGEST_STRING = 4 << 20, 64 << 10, 64 << 20
 STRING_BYTES = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=%\\\r\n"
-# Data compressed more often than this decompresses to itself.
-MOST_PACKINGS = 50
+# So many base64 digits tell whether compressed data begins there.
+PROBE = 1024
 
 
 def search(text: str) -> Iterator[tuple[int, int, int]]:
@@ -142,21 +142,49 @@ class Unframed(io.RawIOBase):
         return len(content)
 
 
+class Followed(io.RawIOBase):
+    """Bytes already read from a source, and then the rest of it."""
+
+    def __init__(self, head: bytes, source: io.BufferedReader):
+        self.head, self.source = io.BytesIO(head), source
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, into: memoryview) -> int:
+        return self.head.readinto(into) or self.source.readinto(into)
+
+
+def unpacker(data: bytes) -> Callable[[io.BufferedReader], io.RawIOBase] | None:
+    """What reads compressed data that begins like this; nothing for other data."""
+    if data[:4] == b"\x28\xb5\x2f\xfd":
+        return Unframed
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0:
+        try:
+            zlib.decompressobj(47).decompress(data[:PROBE], 1)
+        except zlib.error:
+            return None
+        return Inflated
+    return None
+
+
 def unpacked(source: io.RawIOBase) -> Iterator[bytes]:
-    """Content of compressed data in overlapping pieces, also if it was compressed several times; nothing for other data."""
+    """Content of compressed data in overlapping pieces, however often it was compressed; nothing for other data.
+
+    A layer that begins like one around it, over a whole piece, is that layer again: such data unpacks to itself and ends here.
+    """
     content = io.BufferedReader(source)
-    for packings in range(MOST_PACKINGS):
-        start = content.peek(4)[:4]
-        if start == b"\x28\xb5\x2f\xfd":
-            content = io.BufferedReader(Unframed(content))
-        elif start[:2] == b"\x1f\x8b" or start[:1] == b"\x78" and int.from_bytes(start[:2]) % 31 == 0:
-            content = io.BufferedReader(Inflated(content))
-        elif packings:
-            break
-        else:
+    seen: set[int] = set()
+    while unpack := unpacker(head := content.read(PIECE)):
+        if hash(head) in seen:
             return
+        seen.add(hash(head))
+        # A layer read to its end needs those around it no more.
+        content = io.BufferedReader(unpack(io.BytesIO(head) if len(head) < PIECE else io.BufferedReader(Followed(head, content))))
+    if not seen:
+        return
     held = b""
-    while piece := content.read(PIECE):
+    for piece in takewhile(len, chain([head], iter(lambda: content.read(PIECE), b""))):
         held += piece
         string = len(held.rstrip(STRING_BYTES))
         if string <= OVERLAP and PIECE <= len(held) < LONGEST_STRING:
@@ -213,10 +241,11 @@ class Run:
             for text, size, first in readings(from_base64(self.digits[begin:])):
                 yield text, partial(self.behind, begin, size, first)
 
-    def packed(self) -> Iterator[tuple[str, Iterator[bytes], tuple[int, int]]]:
-        """Compressed data in the string: its digits, its content and its place."""
+    def packed(self) -> Iterator[tuple[int, Iterator[bytes], tuple[int, int]]]:
+        """Compressed data in the string: its first digit, its content and its place. Only its first digits are read for now."""
         for begin in sorted(b for b in self.begins() if PACKED.match(self.digits, b)):
-            yield self.digits[begin:], unpacked(Decoded(self.digits, begin)), (self.place(begin), self.lines[-1][1])
+            if unpacker(from_base64(self.digits[begin : begin + PROBE])):
+                yield begin, unpacked(Decoded(self.digits, begin)), (self.place(begin), self.lines[-1][1])
 
     def behind(self, begin: int, size: int, first: int, a: int, b: int) -> tuple[int, int]:
         """The part of the text behind characters ``a`` to ``b`` of a reading."""
@@ -224,6 +253,12 @@ class Run:
         return self.place(begin + start * 4 // 3), self.place(begin - end * 4 // -3 - 1) + 1
 
 
+def same_end(one: str, begin: int, other: str, start: int) -> bool:
+    """Whether two strings are equal from ``begin`` and ``start`` on; the first characters mostly tell."""
+    alike = len(one) - begin == len(other) - start and one[begin : begin + PROBE] == other[start : start + PROBE]
+    return alike and one[begin:] == other[start:]
+
+
 def base64_runs(text: str) -> Iterator[Run]:
     """Each base64 string by itself, and strings on consecutive lines also together.
 
@@ -274,7 +309,7 @@ def find(text: str) -> list[tuple[int, int, int, int]]:
     seen = {text}
     # Each layer, or the pieces of a compressed one, with its depth, what tells the part of the text behind a part
     # of it, and the compressed data around it. Each piece is done with before the next is read.
-    work: deque[tuple[str | Iterator[bytes], int, Span, tuple[int, ...]]] = deque([(text, 0, lambda a, b: (a, b), ())])
+    work: deque[tuple[str | Iterator[bytes], int, Span, tuple[tuple[str, int], ...]]] = deque([(text, 0, lambda a, b: (a, b), ())])
     while work:
         layer, depth, span, around = work.popleft()
         if not isinstance(layer, str):
@@ -300,10 +335,10 @@ def find(text: str) -> list[tuple[int, int, int, int]]:
         for run in base64_runs(layer):
             for inner, part in run.layers():
                 add(inner, part)
-            for digits, pieces, (a, b) in run.packed():
-                if (key := hash(digits)) not in around:
+            for begin, pieces, (a, b) in run.packed():
+                if not any(same_end(run.digits, begin, *outer) for outer in around):
                     place = span(a, b)
-                    work.appendleft((pieces, depth + 1, lambda a, b, place=place: place, (*around, key)))
+                    work.appendleft((pieces, depth + 1, lambda a, b, place=place: place, (*around, (run.digits, begin))))
     return sorted((a, kind, b, depth) for (a, b, kind), depth in found.items())
 
 

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 from urllib.parse import quote
@@ -156,6 +157,21 @@ def test_secrets_anywhere_in_long_compressed_data():
         assert (4, 0, 4 + len(code)) in [f[:3] for f in secrets.find(f"see {code} there")]
 
 
+def test_secrets_under_any_number_of_packings_and_hostile_strings():
+    """The password and the strings are made up for the test."""
+    data = b"a line\npassword = hunter2hunter2\n"
+    for k in range(400):
+        data = (gzip.compress if k % 3 else zlib.compress)(data)
+    text = "see " + base64.b64encode(data).decode()
+    assert [(kind, a) for a, kind, _, _ in secrets.find(text)] == [(0, 4)]
+    times = []
+    for size in (100_000, 400_000):
+        began = time.process_time()
+        assert secrets.find("/eJx" * size) == []
+        times.append(time.process_time() - began)
+    assert times[1] < 12 * times[0] + 1
+
+
 def test_notices_are_found_and_nothing_else(spark):
     rows = [(k, f"Some words before. {text} And after it.") for k, text in enumerate(licenses.NOTICES.values())]
     rows += [(50, "the license of the public park"), (51, None), (52, ""), (53, "MIT"), (54, "x " * 5000 + "released UNDER the mit-license!")]
