@@ -15,6 +15,17 @@ from cabflow.llm.components import stored
 from cabflow.llm.text import word_count
 
 
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a stage uses, and all others in one, so that no name is taken twice."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(F.lit(None).cast("int").alias("_"), *others).alias("_others"))
+
+
+def as_they_were(rows: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """Rows that :func:`set_aside` made, with the columns of ``docs`` again."""
+    return rows.select(*[F.col(c) if c in used else F.col("_others").getField(c).alias(c) for c in docs.columns])
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts, learned from the labelled ones."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -24,7 +35,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return exact_dedup.mark_copies(docs).where("kept").select(*docs.columns)
+    marked = exact_dedup.mark_copies(set_aside(docs, "doc_id", "text"))
+    return as_they_were(marked.where("kept"), docs, "doc_id", "text")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +51,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources come near their target weights."""
-    mixed = mixing.with_copies(docs.withColumn("size", word_count(F.col("text"))))
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    used = "doc_id", "text", "source"
+    mixed = mixing.with_copies(set_aside(docs, *used).withColumn("size", word_count(F.col("text"))))
+    repeated = mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))))
+    return as_they_were(repeated, docs, *used)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
