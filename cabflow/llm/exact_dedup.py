@@ -55,13 +55,14 @@ def mark_copies(df: DataFrame, text_col: str = "text", id_col: str = "doc_id", k
     common = _common_texts(rows, norm, rank_id, slices)
 
     rows = rows.withColumns({sha: F.sha2(norm, 256), body: norm})
+    c_sha, c_id, c_n = (free_name(rows, x) for x in ("_c_sha", "_c_id", "_c_n"))
     if common is not None:
-        known = common.toDF("_c_sha", "_c_id", "_c_n")
-        rows = rows.join(F.broadcast(known), F.col(sha) == F.col("_c_sha"), "left").drop("_c_sha")
+        known = common.toDF(c_sha, c_id, c_n)
+        rows = rows.join(F.broadcast(known), F.col(sha) == F.col(c_sha), "left").drop(c_sha)
     else:
-        rows = rows.withColumns({"_c_id": F.lit(None).cast("bigint"), "_c_n": F.lit(None).cast("bigint")})
+        rows = rows.withColumns({c_id: F.lit(None).cast("bigint"), c_n: F.lit(None).cast("bigint")})
     # Rows of a common text need no comparison: they travel without a key text, spread by id.
-    is_common = F.col("_c_n").isNotNull()
+    is_common = F.col(c_n).isNotNull()
     rows = rows.withColumn(body, F.when(~is_common, F.col(body))).withColumns(
         {
             head: F.substring(body, 1, SPLITTER_CHARS),
@@ -77,12 +78,12 @@ def mark_copies(df: DataFrame, text_col: str = "text", id_col: str = "doc_id", k
             "kept": F.row_number().over(first) == 1,
         }
     )
-    best = F.coalesce("_c_id", "keep_id")
+    best = F.coalesce(c_id, "keep_id")
     return marked.select(
         *df.columns,
         (best if keep == "largest" else -best).alias("keep_id"),
-        F.coalesce("_c_n", "group_size").alias("group_size"),
-        (F.col("kept") & (~is_common | F.col(rank_id).eqNullSafe(F.col("_c_id")))).alias("kept"),
+        F.coalesce(c_n, "group_size").alias("group_size"),
+        (F.col("kept") & (~is_common | F.col(rank_id).eqNullSafe(F.col(c_id)))).alias("kept"),
         F.col(sha).alias("text_sha256"),
     )
 

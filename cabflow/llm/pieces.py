@@ -25,6 +25,10 @@ SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 # Words remembered by a Python worker; beyond it the memory starts anew.
 REMEMBERED_WORDS = 400_000
+# Longer ones are rarely met again; in scripts without blanks a word can be a whole text.
+LONGEST_REMEMBERED = 64
+# Pairs of tokens of which an encoder remembers whether they can stand side by side.
+REMEMBERED_PAIRS = 2_000_000
 # Rows encoded or decoded at a time.
 BATCH_ROWS = 500
 UNKNOWN_TEXT = " ⁇ "
@@ -192,7 +196,9 @@ class _Memory(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = np.array(self.encoder.encode_word(word), dtype=np.int32).tobytes()
-        if len(self) < REMEMBERED_WORDS:
+        if len(self.encoder.fits) > REMEMBERED_PAIRS:
+            self.encoder.fits.clear()
+        if len(word) <= LONGEST_REMEMBERED and len(self) < REMEMBERED_WORDS:
             self[word] = ids
         return ids
 
