@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.plans import checks, explore, fleet, insights, intake, lake, loads, marts, models, network, staging, warehouse
+from cabflow.plans import checks, explore, fleet, insights, intake, lake, loads, marts, models, network, staging, trends, warehouse
 from cabflow.schemas import FHV_CONFORMED_SCHEMA
 from cabflow.sources import conform_schema, read_feed
 from cabflow.streaming import hourly_zone_counts, ingest_landed_files, read_hourly_zone_counts, read_validated, validate_stream
@@ -93,6 +93,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "landed_object_loads": lake.landed_object_loads,
     "drop_dead_columns": intake.drop_dead_columns,
     "refresh_trip_facts": warehouse.refresh_trip_facts,
+    "run_feeds_warehouse": warehouse.run_feeds_warehouse,
+    "dashboard_cube_monthly": trends.dashboard_cube_monthly,
+    "value_drift_monthly": trends.value_drift_monthly,
+    "like_for_like_fare_index": trends.like_for_like_fare_index,
+    "zone_demand_surges": trends.zone_demand_surges,
     "demand_forecast_zone_hour": insights.demand_forecast_zone_hour,
     "fare_anomaly_detection": insights.fare_anomaly_detection,
     "dashboard_charts": insights.dashboard_charts,
@@ -133,6 +138,8 @@ TABLE_JOBS: dict[str, tuple[Callable[..., DataFrame], str | None]] = {
         "months",
     ),
     "refresh_facts": (_refresh_facts, "months"),
+    "run_feeds": (warehouse.run_feeds, None),
+    "write_dashboard_cube": (trends.write_dashboard_cube, None),
     "repair_months": (lambda spark, source, table: warehouse.repair_months(spark, read_feed(spark, source, "fhvhv"), table), None),
     "load_zone_seed": (intake.load_zone_seed, None),
     "ingest_landed_files": (_ingest, None),

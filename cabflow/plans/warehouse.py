@@ -6,6 +6,7 @@ writes whole months, so it can stop anywhere and be run again.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,20 @@ from pyspark.sql import types as T
 from cabflow.functions import lagged_month
 from cabflow.operators.joins import zone_names
 from cabflow.operators.layout import BY_MONTH, read_months, require_layout
-from cabflow.operators.sinks import files_by_month, in_groups, rows_of_months, with_partition_date, write_months
+from cabflow.operators.projections import project_feed
+from cabflow.operators.sinks import (
+    files_by_month,
+    in_groups,
+    replace_partitioned,
+    rows_of_months,
+    with_partition_date,
+    write_months,
+)
 from cabflow.plans.checks import staging_failures
 from cabflow.plans.lake import FLOW_LAG_MONTHS, is_good_copy
 from cabflow.plans.loads import HV_MONTHLY_SCHEMA, HV_PREFIX
 from cabflow.plans.staging import FACT_COLUMNS, TRIP_FACTS_SQL, read_zone_seed, stage_trips, trip_facts, zone_dimension
-from cabflow.schemas import HV_RAW_COLUMNS, HV_RAW_SCHEMA
+from cabflow.schemas import FEEDS, HV_RAW_COLUMNS, HV_RAW_SCHEMA
 from cabflow.session import fresh_dir
 from cabflow.sources import read_feed, read_month
 from cabflow.sources.readers import read_table
@@ -242,6 +251,70 @@ def run_monthly(
     return run_months(spark, months, files, read_table(spark, data_dir, "landed_files"), zones, root.rstrip("/"))
 
 
+# ---------------------------------------------------------------- the other feeds, rebuilt each night
+
+NIGHTLY_FEEDS = ("yellow", "green", "fhv")
+
+
+def landed_copies(listing: DataFrame, feeds: tuple[str, ...], run_date: str) -> DataFrame:
+    """Per feed and file name that landed up to the end of ``run_date``, the id of its good copy that landed last; null without one."""
+    landed = listing.where(F.col("feed").isin(*feeds) & (F.to_date("landed_at") <= F.lit(run_date).cast("date")))
+    newest = F.max(F.when(is_good_copy(), F.struct("landed_at", "file_id")))
+    return landed.groupBy("feed", F.substring_index("object_path", "/", -1).alias("file_name")).agg(newest.getField("file_id").alias("file_id"))
+
+
+def run_feeds(spark: SparkSession, data_dir: str, root: str, run_date: str | None = None) -> DataFrame:
+    """Rebuild the warehouse tables of the taxi and legacy for-hire feeds under ``root`` from their usable landed files.
+
+    Files that landed after ``run_date`` ('YYYY-MM-DD', by default the day of the last landing) wait for a later run. Error pages are never
+    loaded. A feed without any usable file keeps its table. If a feed fails, the others are still rebuilt, and the error is raised at the end.
+    Returns for each file the copy chosen and the rows it gave; repeating a run gives the same tables.
+    """
+    listing = read_table(spark, data_dir, "landed_files")
+    if run_date is None:
+        run_date = str(listing.agg(F.to_date(F.max("landed_at")).alias("d")).first().d or dt.date.today())
+    elif not re.fullmatch(r"\d{4}-\d{2}-\d{2}", run_date):
+        raise ValueError(f"not a date: {run_date}")
+    dt.date.fromisoformat(run_date)
+    # One row per monthly file reaches the driver.
+    copies = landed_copies(listing, NIGHTLY_FEEDS, run_date).collect()
+    loaded: dict[tuple[str, str], int] = {}
+    failed: list[Exception] = []
+    for feed in NIGHTLY_FEEDS:
+        names = [r.file_name for r in copies if r.feed == feed and r.file_id is not None]
+        if not names:
+            continue
+        rows = read_feed(spark, data_dir, feed).where(F.col("source_file").isin(names))
+        try:
+            replace_partitioned(project_feed(rows, feed), f"{root.rstrip('/')}/{FEEDS[feed].table}", FEEDS[feed].pickup_col)
+            loaded |= {(feed, r.source_file): r["count"] for r in rows.groupBy("source_file").count().collect()}
+        except Exception as error:
+            error.add_note(f"while rebuilding the {feed} feed")
+            failed.append(error)
+    if failed:
+        raise ExceptionGroup("feeds not rebuilt", failed)
+    report = [(r.feed, r.file_name, r.file_id, loaded.get((r.feed, r.file_name), 0), run_date[:7]) for r in copies]
+    return spark.createDataFrame(report, "feed string, file_name string, file_id bigint, loaded_rows bigint, run_month string")
+
+
+def run_feeds_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the yellow, green and legacy for-hire tables from everything that landed, and report each file."""
+    return run_feeds(spark, data_dir, fresh_dir(spark, "run_feeds_warehouse"))
+
+
+RUN_FEEDS_WAREHOUSE_SQL = f"""
+WITH copies AS (
+  SELECT feed, regexp_extract(object_path, '[^/]*$') AS file_name,
+         arg_max(file_id, (landed_at, file_id)) FILTER (content_type = 'application/octet-stream' AND column_types IS NOT NULL) AS file_id
+  FROM landed_files WHERE feed IN {NIGHTLY_FEEDS} GROUP BY 1, 2
+), trips AS (
+  {" UNION ALL ".join(f"SELECT '{f}' AS feed, source_file AS file_name, count(*) AS n FROM {FEEDS[f].table} GROUP BY 2" for f in NIGHTLY_FEEDS)}
+)
+SELECT feed, file_name, file_id, CASE WHEN file_id IS NULL THEN 0 ELSE coalesce(n, 0) END AS loaded_rows,
+       (SELECT strftime(max(landed_at), '%Y-%m') FROM landed_files) AS run_month
+FROM copies LEFT JOIN trips USING (feed, file_name)
+"""
+
 # The trip facts restated with the month of each trip's file and its pickup date.
 REFRESH_TRIP_FACTS_SQL = TRIP_FACTS_SQL.replace(
     "AS driver_pay\nFROM", "AS driver_pay, regexp_extract(source_file, '\\d{4}-\\d{2}') AS source_month\nFROM"
