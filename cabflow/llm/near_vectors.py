@@ -8,11 +8,12 @@ vector is repeated there. Each cell is then joined on its own.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.llm.cells import cell_pairs, each_cell, in_blocks, links_of
@@ -23,6 +24,8 @@ SIMILARITY = 0.98
 ROWS_PER_PIVOT, MOST_PIVOTS = 2000, 128
 # Labels with their own pivots, the largest first; the vectors of each other label share one cell.
 LABELS_WITH_PIVOTS = 1000
+# Numbers in all pivots together, as every task gets them.
+MOST_NUMBERS = 8_000_000
 BLOCK = 1024
 
 
@@ -34,15 +37,28 @@ def _unit(vectors) -> np.ndarray:
 
 
 def choose_pivots(classes: DataFrame) -> dict[tuple[int, int], np.ndarray]:
-    """Pivots by label and dimension, from vectors with the smallest hashes; bounded by the limits above."""
+    """Pivots by label and dimension, from vectors with the smallest hashes; bounded by the limits above.
+
+    One job finds those of all labels. Each task passes on at most ``MOST_PIVOTS`` vectors of a label.
+    """
     sizes = classes.groupBy("label", "dims").count().where(F.col("count") > ROWS_PER_PIVOT)
-    sizes = sizes.orderBy(F.desc("count"), "label", "dims").limit(LABELS_WITH_PIVOTS)
-    pivots = {}
-    for r in sizes.collect():
+    wanted, numbers = [], 0
+    for r in sizes.orderBy(F.desc("count"), "label", "dims").limit(LABELS_WITH_PIVOTS).collect():
         n = min(MOST_PIVOTS, math.ceil(r["count"] / ROWS_PER_PIVOT))
-        own = classes.where((F.col("label") == r.label) & (F.col("dims") == r.dims))
-        pivots[r.label, r.dims] = _unit([x.v for x in own.orderBy(F.xxhash64("id")).select("v").limit(n).collect()])
-    return pivots
+        numbers += n * r.dims
+        if numbers > MOST_NUMBERS:
+            break
+        wanted.append((r.label, r.dims, n))
+    if not wanted:
+        return {}
+    places = classes.sparkSession.createDataFrame(wanted, "label int, dims int, pivots int")
+    by_hash = Window.partitionBy("label", "dims").orderBy(F.xxhash64("id"))
+    first = classes.select("label", "dims", "id", "v").withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= MOST_PIVOTS)
+    chosen = first.join(F.broadcast(places), ["label", "dims"]).where("place <= pivots").orderBy("label", "dims", "place")
+    found: dict[tuple[int, int], list] = defaultdict(list)
+    for r in chosen.select("label", "dims", "v").collect():
+        found[r.label, r.dims].append(r.v)
+    return {key: _unit(vectors) for key, vectors in found.items()}
 
 
 def cells_within_reach(unit: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
