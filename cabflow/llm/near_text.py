@@ -29,6 +29,8 @@ BANDS, ROWS = 20, 4
 STEP, TOLERANCE = 16, 1e-5
 # Members of a bucket compared in one go; larger buckets are cut into blocks, and every two blocks meet.
 BLOCK = 512
+# Shingles of a usual text in a block; longer texts take the room of several.
+SHINGLES_PER_ROW = 8192
 
 _RANDOM = np.random.default_rng(11)
 _ODD = _RANDOM.integers(0, 1 << 63, (2, BANDS * ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -66,7 +68,7 @@ def min_hashes(shingles: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text with words: id, a 128-bit digest of its shingle set, and its band keys."""
+    """Per text with words: id, a 128-bit digest of its shingle set, the set's size, and its band keys."""
     for batch in batches:
         for a, b, data, offsets in text_blocks(batch.column(1)):
             shingles, n = shingle_sets(data, offsets)
@@ -77,9 +79,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = min_hashes(shingles, n).astype(np.uint64).reshape(-1, BANDS, ROWS)
             keys = mixed((hashes * _PLACE[:ROWS]).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64) * _PLACE[ROWS])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(a, b - a).filter(pa.array(n > 0)), *map(pa.array, digest),
+                [batch.column(0).slice(a, b - a).filter(pa.array(n > 0)), *map(pa.array, digest), pa.array(n[n > 0].astype(np.int64)),
                  pa.array(list(keys.astype(np.int64)), type=pa.list_(pa.int64()))],
-                names=["id", "d1", "d2", "keys"],
+                names=["id", "d1", "d2", "size", "keys"],
             )
 
 
@@ -174,20 +176,28 @@ def near_duplicates(df: DataFrame, text_col: str = "text", id_col: str = "doc_id
     id are taken as copies of each other's text only where the texts agree. An empty table gives an empty result.
     """
     texts = df.select(F.col(id_col).cast("bigint").alias("id"), whole(F.col(text_col)).alias("text"))
-    signed = stored(texts.mapInArrow(_signatures, "id bigint, d1 bigint, d2 bigint, keys array<bigint>"), "near-signatures")
+    signed = stored(texts.mapInArrow(_signatures, "id bigint, d1 bigint, d2 bigint, size bigint, keys array<bigint>"), "near-signatures")
     # Texts with the same shingles are one class; only classes are compared.
     classes = stored(
-        signed.groupBy("d1", "d2").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys")),
+        signed.groupBy("d1", "d2").agg(
+            F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"), F.first("keys").alias("keys")
+        ),
         "near-classes",
     )
-    members = classes.select("first", F.posexplode("keys").alias("band", "key"))
+    members = classes.select("first", "size", F.posexplode("keys").alias("band", "key"))
     sizes = members.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("first")).alias("who"), F.min("first").alias("one")
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64("first")).alias("who"),
+        F.min("first").alias("one"),
+        F.sum("size").alias("total"),
     )
     # Buckets of different bands with the same members are one bucket.
     same = ["n", "who", "one"]
     shared = stored(sizes.where("n > 1"), "near-buckets")
-    buckets = shared.join(shared.groupBy(*same).agg(F.min("key").alias("bucket")), same).select("key", "n", "bucket")
+    buckets = shared.join(shared.groupBy(*same).agg(F.min("key").alias("bucket")), same)
+    # Long texts count as several, so that a block's sets fit in memory; there are no more blocks than texts.
+    rows = F.least(F.greatest("n", F.ceil(F.col("total") / SHINGLES_PER_ROW)), F.col("n") * BLOCK)
+    buckets = buckets.select("key", rows.alias("n"), "bucket")
     placed = stored(members.join(buckets, "key").select("first", "band", "n", "bucket"), "near-members")
 
     place = F.map_from_entries(F.collect_list(F.struct("band", "bucket")))

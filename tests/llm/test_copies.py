@@ -45,8 +45,10 @@ def test_near_copies(odd_docs, odd_rows):
     assert found == {i: (group[i], len(links[i])) for i in sets}
 
 
-def test_near_copies_in_buckets_cut_into_blocks(spark, monkeypatch):
-    monkeypatch.setattr(near_text, "BLOCK", 7)
+@pytest.mark.parametrize("block,shingles", [(7, 8192), (30, 16), (30, 1)])
+def test_near_copies_in_buckets_cut_into_blocks(spark, monkeypatch, block, shingles):
+    monkeypatch.setattr(near_text, "BLOCK", block)
+    monkeypatch.setattr(near_text, "SHINGLES_PER_ROW", shingles)
     base = [f"w{k}" for k in range(60)]
     rows = [(k, " ".join(base[:30] + [f"x{k}"] + base[30:])) for k in range(40)]
     found = near_text.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
