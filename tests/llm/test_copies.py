@@ -6,6 +6,7 @@ import math
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from cabflow.llm import exact_dedup, near_text, near_vectors
@@ -82,6 +83,42 @@ def test_near_vectors(spark):
         assert found == {i: (len(links[i]), group[i], group[i] == i) for i in stored}
 
 
+def _random_vectors(spark, n: int, sizes: tuple[int, ...] = (1,)):
+    """Vectors without clusters, except that groups of these sizes lie close together."""
+    rng = np.random.default_rng(n)
+    base = np.repeat(rng.normal(size=(n, 16)), np.resize(sizes, n), axis=0)[:n]
+    vectors = (base + rng.normal(size=base.shape) * 0.14).astype(np.float32)
+    rows = [(k, v.tolist(), 0) for k, v in enumerate(vectors)]
+    return vectors.astype(float), spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int").repartition(3)
+
+
+@pytest.mark.parametrize("pivot_rows,numbers", [(100_000, 8_000_000), (400, 8_000_000), (100_000, 12_000), (400, 12_000)])
+def test_near_vectors_in_cells_that_are_cut(spark, monkeypatch, pivot_rows, numbers):
+    monkeypatch.setattr(near_vectors, "ROWS_PER_PIVOT", pivot_rows)
+    monkeypatch.setattr(near_vectors, "CELL_NUMBERS", numbers)
+    vectors, df = _random_vectors(spark, 1500, (1, 2, 30))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.98
+    links = {k: [int(j) for j in np.flatnonzero(row) if j != k] for k, row in enumerate(near)}
+    group = brute.components(links, links)
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_duplicates(df).collect()}
+    assert found == {k: (len(links[k]), group[k]) for k in links}
+
+
+def test_each_vector_is_sent_once_to_a_cell_that_holds_its_label(spark, monkeypatch):
+    _, df = _random_vectors(spark, 5000)
+    kind, sent = type(df), []
+    sort = kind.sortWithinPartitions
+
+    def counted(self, *columns, **options):
+        sent.append(self.count())
+        return sort(self, *columns, **options)
+
+    monkeypatch.setattr(kind, "sortWithinPartitions", counted)
+    assert near_vectors.near_duplicates(df).count() == 5000
+    assert sent == [5000]
+
+
 def test_components_of_long_chains(spark):
     edges = [(k, k + 1) for k in range(0, 60)] + [(200, 100), (100, 200), (7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()}
