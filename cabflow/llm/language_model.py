@@ -28,6 +28,8 @@ from cabflow.llm.words import mixed, text_blocks, words_of
 # Tokens gathered into one block, and keys that a task sums up, about.
 BLOCK_TOKENS = 3_000_000
 PART_KEYS = 2_000_000
+# Tokens of a block whose counts are looked up at once.
+SLICE = 1 << 18
 END = np.uint64(0x5BF0_3635_D0A1_7C11)
 _FIRST, _SECOND = np.uint64(0xA24B_AED4_963E_E407), np.uint64(0x9FB2_1C65_1E98_DF25)
 WORDS, PAIRS = 0, 1
@@ -60,6 +62,17 @@ def unpack_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(unpack(data, np.uint64), dtype=np.uint64)
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and each key's number among them; ``np.unique`` takes about twice the memory."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.ones(len(keys), dtype=bool)
+    first[1:] = keys[1:] != keys[:-1]
+    numbers = np.empty(len(keys), dtype=np.uint32)
+    numbers[order] = np.cumsum(first, dtype=np.uint32) - np.uint32(1)
+    return keys[first], numbers
+
+
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents with the same use: ids, lengths in tokens, distinct words and the tokens as numbers of words."""
     task, made = TaskContext.get().partitionId(), 0
@@ -68,11 +81,11 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def block(use: int) -> pa.RecordBatch:
         nonlocal made
         ids, lengths, tokens = (np.concatenate(x) for x in zip(*waiting.pop(use)))
-        words, stream = np.unique(tokens, return_inverse=True)
+        words, stream = _numbered(tokens)
         made += 1
         row = {
             "block": [(task << 24) + made], "use": [use], "tokens": [len(tokens)], "ids": [pack(ids)],
-            "lengths": [pack(lengths)], "words": [pack_sorted(words)], "stream": [pack(stream.astype(np.uint32))],
+            "lengths": [pack(lengths)], "words": [pack_sorted(words)], "stream": [pack(stream)],
         }
         return pa.RecordBatch.from_pydict(row, schema=pa.schema(_BLOCK))
 
@@ -106,15 +119,14 @@ def _pairs(words: np.ndarray, stream: np.ndarray, lengths: np.ndarray) -> tuple[
     before = np.empty_like(stream)
     before[1:] = stream[:-1]
     before[np.cumsum(lengths) - lengths] = np.searchsorted(words, END)
-    keys = mixed(words[before] * _FIRST + words[stream] * _SECOND)
-    distinct, numbers = np.unique(keys, return_inverse=True)
+    distinct, numbers = _numbered(mixed(words[before] * _FIRST + words[stream] * _SECOND))
     return distinct, numbers, before
 
 
 def _requests(bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each kind of key and part with a block's keys and how often each occurs in it."""
-        for row in (r for b in batches for r in b.to_pylist()):
+        for row in _rows(batches):
             words, stream, lengths = unpack_sorted(row["words"]), unpack(row["stream"], np.uint32), unpack(row["lengths"], np.uint32)
             pairs, numbers, _ = _pairs(words, stream, lengths)
             for kind, keys, at in ((WORDS, words, stream), (PAIRS, pairs, numbers)):
@@ -155,16 +167,25 @@ def _answer(rows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _counts(row: dict) -> tuple[np.ndarray, ...]:
-    """Per token of a block: counts of its pair, of the word before and of itself, for learned and for left-out documents."""
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one by one, as each can be large."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield batch.slice(k, 1).to_pylist()[0]
+
+
+def _counts(row: dict) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For each slice of a block's tokens, counts of their pairs, of the words before and of themselves, for learned and for left-out documents."""
     words, stream, lengths = unpack_sorted(row["words"]), unpack(row["stream"], np.uint32), unpack(row["lengths"], np.uint32)
     _, numbers, before = _pairs(words, stream, lengths)
     answers = sorted(row["answers"], key=lambda a: a["part"])
-    both = []
-    for name in ("learned", "left_out"):
-        word, pair = (np.concatenate([unpack(a[name], np.int64) for a in answers if a["part"] % 2 == kind]) for kind in (WORDS, PAIRS))
-        both.append(np.stack([pair[numbers], word[before], word[stream]]))
-    return lengths, *both
+    both = [
+        [np.concatenate([unpack(a[name], np.int64) for a in answers if a["part"] % 2 == kind]) for kind in (WORDS, PAIRS)]
+        for name in ("learned", "left_out")
+    ]
+    for k in range(0, len(stream), SLICE):
+        at = slice(k, k + SLICE)
+        yield at, *(np.stack([pair[numbers[at]], word[before[at]], word[stream[at]]]) for word, pair in both)
 
 
 def group_of(context: np.ndarray) -> np.ndarray:
@@ -180,11 +201,11 @@ def _step(share: np.ndarray) -> np.ndarray:
 def _events(total: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How many tokens of left-out documents fall to each group and pair of shares, by the learned counts alone."""
-        for row in (r for b in batches for r in b.to_pylist()):
-            _, (pair, context, word), _ = _counts(row)
-            cell = (group_of(context) * STEPS + _step(pair / np.maximum(context, 1))) * STEPS + _step(word / max(total, 1))
-            cells, n = np.unique(cell, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"cell": cells, "n": n.astype(np.int64)})
+        for row in _rows(batches):
+            for _, (pair, context, word), _ in _counts(row):
+                cell = (group_of(context) * STEPS + _step(pair / np.maximum(context, 1))) * STEPS + _step(word / max(total, 1))
+                cells, n = np.unique(cell, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"cell": cells, "n": n.astype(np.int64)})
 
     return run
 
@@ -207,19 +228,23 @@ def mixture(cells: np.ndarray, n: np.ndarray, equal_share: float, rounds: int =
 
 def _scores(weights: np.ndarray, total: int, distinct: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for b in batches for r in b.to_pylist()):
-            lengths, learned, left_out = _counts(row)
-            pair, context, word = learned + left_out
-            w = weights[group_of(context)]
-            chance = w[:, 0] * pair / np.maximum(context, 1) + w[:, 1] * word / max(total, 1) + w[:, 2] / (distinct + 1)
+        for row in _rows(batches):
+            lengths = unpack(row["lengths"], np.uint32)
+            tokens = int(lengths.sum(dtype=np.int64))
+            known, base, score = np.empty(tokens, dtype=bool), np.empty(tokens), np.empty(tokens)
+            for at, learned, left_out in _counts(row):
+                pair, context, word = learned + left_out
+                w = weights[group_of(context)]
+                chance = w[:, 0] * pair / np.maximum(context, 1) + w[:, 1] * word / max(total, 1) + w[:, 2] / (distinct + 1)
+                known[at], base[at], score[at] = word > 0, np.log10((word + 1) / (total + distinct + 1)), np.log10(chance)
             starts = np.cumsum(lengths, dtype=np.int64) - lengths
             yield pa.RecordBatch.from_pydict(
                 {
                     "id": unpack(row["ids"], np.int64),
                     "n_tokens": lengths.astype(np.int64),
-                    "n_known": np.add.reduceat(word > 0, starts, dtype=np.int64),
-                    "base_score": np.add.reduceat(np.log10((word + 1) / (total + distinct + 1)), starts),
-                    "score": np.add.reduceat(np.log10(chance), starts),
+                    "n_known": np.add.reduceat(known, starts, dtype=np.int64),
+                    "base_score": np.add.reduceat(base, starts),
+                    "score": np.add.reduceat(score, starts),
                 }
             )
 

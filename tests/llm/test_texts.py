@@ -9,11 +9,13 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 from urllib.parse import quote
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import zstandard
@@ -65,6 +67,32 @@ def test_base_score_and_gain_of_the_language_model(odd_docs, odd_rows):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_scoring_a_block_takes_little_memory_for_each_token():
+    n, lengths = 2_000_000, np.full(20_000, 100, dtype=np.uint32)
+    tokens = np.random.default_rng(1).integers(1, 200_000, n).astype(np.uint64)
+    tokens[99::100] = language_model.END
+    words, stream = np.unique(tokens, return_inverse=True)
+    stream = stream.astype(np.uint32)
+    pairs, numbers, _ = language_model._pairs(words, stream, lengths)
+    pack = language_model.pack
+    answers = [
+        {"part": kind, "learned": pack(np.bincount(at)), "left_out": pack(np.zeros(len(keys), dtype=np.int64))}
+        for kind, keys, at in ((0, words, stream), (1, pairs, numbers))
+    ]
+    row = {"ids": pack(np.arange(len(lengths))), "lengths": pack(lengths), "words": language_model.pack_sorted(words), "stream": pack(stream), "answers": answers}
+    batch = pa.RecordBatch.from_pylist([row])
+    score = language_model._scores(np.full((language_model.GROUPS, 3), 1 / 3), n, len(words))
+    del tokens, words, stream, pairs, numbers, row, answers
+    tracemalloc.start()
+    try:
+        (scored,) = score(iter([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert scored.num_rows == len(lengths) and sum(scored.column(1).to_pylist()) == n
+    assert peak < 100 * n
+
+
 def test_mixture_finds_the_weights_that_made_the_events():
     rng, cells = np.random.default_rng(1), Counter()
     for _ in range(4000):
