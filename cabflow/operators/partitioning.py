@@ -1,7 +1,9 @@
-"""Spreading narrow scans over the cluster before row-wise heavy work."""
+"""Spreading rows over the cluster before heavy work."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 
@@ -16,3 +18,15 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def spread_by_rows(df: DataFrame, most: int) -> DataFrame:
+    """Deal the rows evenly over partitions of about ``most`` rows or fewer, whatever files they come from.
+
+    A table of up to ``most`` rows is returned unchanged. For work that keeps a partition's rows and
+    reads them again and again.
+    """
+    rows = df.count()
+    if rows <= most:
+        return df
+    return df.repartition(max(math.ceil(rows / most), df.sparkSession.sparkContext.defaultParallelism))

@@ -16,12 +16,15 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabflow.operators.partitioning import spread_by_rows
 from cabflow.plans.marts import staged
 from cabflow.sources import read_feed
 
 TRAIN_END = "2022-07-01"
 HOLDOUT_END = "2022-11-01"
 SEED = 7
+# Training rows in a partition. A forest keeps them in memory, a few hundred bytes each, and reads them at every level.
+ROWS_PER_TASK = 250_000
 
 
 def _ts(text: str) -> Column:
@@ -52,6 +55,7 @@ def _forest_regressor(label: str) -> RandomForestRegressor:
 
 def fit_and_score(train: DataFrame, test: DataFrame, features: list[str], estimator) -> DataFrame:
     """Fit ``estimator`` on ``train`` over the named feature columns and score ``test``."""
+    train = spread_by_rows(train.select(*features, estimator.getLabelCol()), ROWS_PER_TASK)
     model = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), estimator]).fit(train)
     return model.transform(test)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from cabflow.plans import marts, models
@@ -52,3 +53,18 @@ def test_tip_model_ranks_tipped_trips_first(spark, mid_dir):
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
     assert auc >= 0.75
     assert out.where((F.col("tip_probability") < 0) | (F.col("tip_probability") > 1)).count() == 0
+
+
+def test_training_rows_are_dealt_over_tasks_of_bounded_size(spark, monkeypatch):
+    sizes = []
+
+    class Watched(RandomForestRegressor):
+        def _fit(self, dataset):
+            sizes.extend(dataset.rdd.glom().map(len).collect())
+            return super()._fit(dataset)
+
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 100)
+    rows = spark.range(3000).select(F.col("id").cast("double").alias("x"), (F.col("id") * 2.0).alias("y")).coalesce(1)
+    scored = models.fit_and_score(rows, rows, ["x"], Watched(labelCol="y", numTrees=2, maxDepth=3, seed=1))
+    assert scored.count() == 3000
+    assert sum(sizes) == 3000 and max(sizes) <= 120
